@@ -148,7 +148,17 @@ def order_journey(o: DataFrame, s: DataFrame, min_amount: float = 50) -> DataFra
     )
     return matched.select(*JOURNEY_ORDER_COLUMNS, *JOURNEY_EVENT_COLUMNS).unionByName(
         unmatched
-    ).orderBy("order_id", "status_datetime")
+    ).orderBy(
+        "order_id",
+        "status_datetime",
+        "status_name",
+        "status_category",
+        "is_business_hours",
+        "total_amount",
+        "order_day_of_week",
+        "time_period",
+        "delivery_urgency",
+    )
 
 
 def driver_assignments(o: DataFrame, d: DataFrame) -> DataFrame:
@@ -177,7 +187,17 @@ def driver_assignments(o: DataFrame, d: DataFrame) -> DataFrame:
             "driver_city",
             "experience_level",
         )
-        .orderBy(F.desc("total_amount"), "order_id", "driver_name")
+        .orderBy(
+            F.desc("total_amount"),
+            "order_id",
+            "driver_name",
+            "vehicle_type",
+            "vehicle_category",
+            "driver_city",
+            "experience_level",
+            "order_value_category",
+            "delivery_urgency",
+        )
     )
 
 
