@@ -59,8 +59,14 @@ def json_stream(spark: SparkSession, source: str, schema, max_files: int | None
     return _file_options(spark.readStream.format("json").schema(schema), max_files).load(source)
 
 
-def read_batched(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by batch-id folders, without the batch-id column."""
+def read_batched(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
+    """A table written by batch-id folders, without the batch-id column.
+
+    ``empty`` (a DataFrame with the table's schema) is returned while no batch
+    has been written yet.
+    """
+    if empty is not None and not tables.path_exists(spark, path):
+        return empty.limit(0)
     df = spark.read.parquet(path)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
 
@@ -114,7 +120,13 @@ def stream_status_to_bronze(
         _batch_writer({"bronze": (target, good), "quarantine": (quarantine, bad)})
     )
     _run(writer, checkpoint)
-    return tables.flat_status_names(read_batched(spark, target)).select(*schemas.BRONZE_STATUS_COLUMNS)
+    empty = feeds.bronze_status(
+        spark.createDataFrame([], "status_id bigint, order_identifier string, status_status_name string, "
+                              "status_timestamp double, dt_current_timestamp string"),
+        F.current_timestamp(),
+    )
+    stored = read_batched(spark, target, tables.stored_status_names(empty))
+    return tables.flat_status_names(stored).select(*schemas.BRONZE_STATUS_COLUMNS)
 
 
 def stream_orders_to_bronze(
@@ -131,7 +143,8 @@ def stream_orders_to_bronze(
         return feeds.bronze_orders(batch, F.current_timestamp())
 
     _run(records.writeStream.foreachBatch(_batch_writer({"bronze": (target, bronze)})), checkpoint)
-    return read_batched(spark, target).select(*schemas.BRONZE_ORDER_COLUMNS)
+    empty = bronze(spark.createDataFrame([], schemas.ORDER_RAW))
+    return read_batched(spark, target, empty).select(*schemas.BRONZE_ORDER_COLUMNS)
 
 
 def stream_orders_to_silver(
@@ -149,7 +162,8 @@ def stream_orders_to_silver(
         return silver.silver_orders(feeds.bronze_orders(batch, now), now)
 
     _run(records.writeStream.foreachBatch(_batch_writer({"silver": (target, to_silver)})), checkpoint)
-    return read_batched(spark, target).select(*schemas.SILVER_ORDER_COLUMNS)
+    empty = to_silver(spark.createDataFrame([], schemas.ORDER_RAW))
+    return read_batched(spark, target, empty).select(*schemas.SILVER_ORDER_COLUMNS)
 
 
 def _silver_status_stream(spark: SparkSession, sources: list[str], max_files: int | None) -> DataFrame:
