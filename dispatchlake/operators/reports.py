@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from dispatchlake.functions.common import (
     WEEKDAYS,
-    digits_only,
     minutes_crossed,
     money_mean,
     money_mean_of,
@@ -781,8 +780,3 @@ def dedup_status_events(s: DataFrame) -> DataFrame:
     """
     keys = ["status_id", "order_id", "status_name", "status_datetime"]
     return s.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).orderBy(*keys)
-
-
-def scorecard_phone_digits(d: DataFrame) -> Column:
-    """Phone digits of a silver courier row (formatting adds no digits)."""
-    return digits_only(d["phone_number"])

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlake.functions import clock
-from dispatchlake.operators import quality, reports
-from dispatchlake.plans.layers import layers
+from dispatchlake.operators import identity, landing, quality, reports
+from dispatchlake.plans.layers import layers, read_feed
+from dispatchlake.sources.status_lines import rejected_lines
 
 
 def driver_performance(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
@@ -234,9 +235,6 @@ def freshness(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> D
 
 def quarantine_status_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw status lines that do not fit the event schema, unchanged."""
-    from dispatchlake.sources.status_lines import rejected_lines
-    from dispatchlake.plans.layers import read_feed
-
     lines = read_feed(spark, folder, "status_lines")
     return rejected_lines(lines.select("source_file", "line_number", "value")).orderBy(
         "source_file", "line_number"
@@ -245,24 +243,17 @@ def quarantine_status_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_status_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per raw landing file: total, good and rejected lines."""
-    from dispatchlake.plans.layers import read_feed
-
     return quality.validate_lines(read_feed(spark, folder, "status_lines"))
 
 
 def driver_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Courier ids linked through shared licences or phones."""
-    from dispatchlake.operators.identity import identity_clusters
-
-    return identity_clusters(layers(spark, folder).bronze_drivers)
+    return identity.identity_clusters(layers(spark, folder).bronze_drivers)
 
 
 def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, newest event and landing lag per order or status file."""
-    from dispatchlake.operators.landing import file_arrival_lag as lag
-    from dispatchlake.plans.layers import read_feed
-
-    return lag(
+    return landing.file_arrival_lag(
         read_feed(spark, folder, "landing_files"),
         read_feed(spark, folder, "order_feed"),
         read_feed(spark, folder, "status_feed"),
