@@ -44,17 +44,17 @@ def previous_in_order(
     Pass times as epoch numbers: values cross to Python only as plain numbers
     and text.
     """
-    spark = df.sparkSession
     sort_cols = [key] + order_cols
     cols = list(dict.fromkeys(df.columns))
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = [F.col(c).asc_nulls_first() for c in sort_cols]
-    ranged = (
-        df.select(*cols)
-        .repartitionByRange(n, *ordering)
-        .sortWithinPartitions(*ordering)
-        .checkpoint(eager=True)
-    )
+    # Without an explicit count, adaptive execution sizes the range partitions
+    # from the data (coalescing small ones); the boundaries below are taken
+    # from the materialised partitions either way.
+    if partitions:
+        ranged = df.select(*cols).repartitionByRange(partitions, *ordering)
+    else:
+        ranged = df.select(*cols).repartitionByRange(*ordering)
+    ranged = ranged.sortWithinPartitions(*ordering).checkpoint(eager=True)
 
     # Last row of each non-empty partition (bounded by the partition count).
     struct_cols = list(dict.fromkeys(sort_cols + carry_cols))
