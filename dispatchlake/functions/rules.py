@@ -1,7 +1,7 @@
 """Builders for the recurring shapes of the silver rules.
 
 Every rule list is *first match wins*. A NULL input matches no condition and
-falls to the ``otherwise`` value, which is what the silver contracts expect
+falls to the ``otherwise`` value, which is what the silver rules intend
 (a NULL amount is Premium, a NULL hour is Night). Thresholds and labels are
 arguments so that a data team can retune them without touching the builders.
 """

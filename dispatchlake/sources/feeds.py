@@ -100,7 +100,7 @@ def require_rows(df: DataFrame, what: str = "source") -> DataFrame:
 
 
 def bronze_drivers(feed: DataFrame, load_time: clock.TimeLike = None) -> DataFrame:
-    """Courier records with declared types and the driver audit columns."""
+    """Courier records with declared types and the courier audit columns."""
     return add_audit(apply_schema(feed, schemas.DRIVER_RAW), schemas.DRIVER_SOURCE, None, load_time)
 
 
