@@ -1,0 +1,205 @@
+"""Secret scans that also look inside encoded text.
+
+A text is searched for assigned passwords and tokens, cloud access keys and long
+hexadecimal strings. Whatever is encoded in it is then unwrapped and searched
+again, layer by layer: percent and Unicode escapes over the whole layer, so that a
+secret may mix plain and escaped characters, and each base64 run on its own, with
+gzip and zlib data inflated. The work list ends when no layer unwraps to a text
+that was not seen before, so data that decodes to itself cannot loop.
+
+Every character of a layer knows the range of the original text it stands for, and
+a find is reported there, in code points. Finds of inner layers are named
+``decoded_`` and the kind. An inner find that covers the same range as one of the
+same kind in an outer layer is not repeated.
+
+Defined results: a null or empty text has no finds. Inflated data above
+``LARGEST_LAYER`` bytes is not opened: it is a decompression bomb, not a document.
+"""
+
+from __future__ import annotations
+
+import base64
+import binascii
+import re
+import zlib
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LARGEST_LAYER = 1 << 27
+KINDS = ("assign", "access", "hex")
+
+ASSIGNED = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
+)
+ASSIGNED_CHARS = 6
+NAMES = ("passw", "secret", "token", "api")
+ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
+HEX = re.compile(r"[0-9a-f]{24,}")
+
+PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_STANDARD = str.maketrans("-_", "+/")
+
+FINDS_TYPE = "array<struct<kind:string, start:int, end:int>>"
+_ARROW_FINDS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+
+class Layer(NamedTuple):
+    """A text with the range of the original text behind each of its characters."""
+
+    text: str
+    starts: np.ndarray | None = None
+    ends: np.ndarray | None = None
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        if self.starts is None:
+            return start, end
+        return int(self.starts[start:end].min()), int(self.ends[start:end].max())
+
+
+def plain_finds(text: str) -> Iterator[tuple[str, int, int]]:
+    """Secrets that stand in a text as it is."""
+    lower = text.lower()
+    if any(name in lower for name in NAMES):
+        for match in ASSIGNED.finditer(text):
+            if len(match[2]) >= ASSIGNED_CHARS:
+                yield "assign", *match.span()
+    if "AKIA" in text:
+        for match in ACCESS_KEY.finditer(text):
+            yield "access", *match.span()
+    for match in HEX.finditer(text):
+        yield "hex", *match.span()
+
+
+def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
+    """The layer with all matches decoded; ``decode`` gives characters with their ranges in the match."""
+    texts, starts, ends, at = [], [], [], 0
+    base_starts = layer.starts if layer.starts is not None else np.arange(len(layer.text))
+    base_ends = layer.ends if layer.ends is not None else np.arange(1, len(layer.text) + 1)
+    for match in pattern.finditer(layer.text):
+        first = match.start()
+        texts.append(layer.text[at:first])
+        starts.append(base_starts[at:first])
+        ends.append(base_ends[at:first])
+        chars = decode(match)
+        texts.append("".join(c for c, _, _ in chars))
+        starts.append(np.array([base_starts[first + s] for _, s, _ in chars], int))
+        ends.append(np.array([base_ends[first + e - 1] for _, _, e in chars], int))
+        at = match.end()
+    if not texts:
+        return None
+    texts.append(layer.text[at:])
+    return Layer("".join(texts), np.concatenate([*starts, base_starts[at:]]), np.concatenate([*ends, base_ends[at:]]))
+
+
+def _percent_chars(match: re.Match) -> list[tuple[str, int, int]]:
+    data = binascii.unhexlify(match[0].replace("%", ""))
+    try:
+        text, width = data.decode(), lambda c: 3 * len(c.encode())
+    except UnicodeDecodeError:
+        text, width = data.decode("latin-1"), lambda c: 3
+    chars, at = [], 0
+    for char in text:
+        chars.append((char, at, at := at + width(char)))
+    return chars
+
+
+def _escaped_char(match: re.Match) -> list[tuple[str, int, int]]:
+    code = int(match[5]) if match[5] else int(next(g for g in match.groups() if g), 16)
+    char = chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
+    return [(char, 0, len(match[0]))]
+
+
+def _inflated(data: bytes) -> bytes | None:
+    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
+        return None
+    try:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
+        out = inflater.decompress(data, LARGEST_LAYER)
+    except zlib.error:
+        return None
+    return None if inflater.unconsumed_tail else out
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """The texts inside the base64 runs of a layer."""
+    for match in BASE64.finditer(layer.text):
+        run = match[0].rstrip("=").translate(_STANDARD)
+        if len(run) % 4 == 1:
+            continue
+        data, inflated = base64.b64decode(run + "=" * (-len(run) % 4)), False
+        while (more := _inflated(data)) is not None and more != data:
+            data, inflated = more, True
+        try:
+            text = data.decode()
+        except UnicodeDecodeError:
+            continue
+        if not text or not all(c.isprintable() or c.isspace() for c in text):
+            continue
+        if inflated:  # any character may depend on any part of the data
+            start, end = layer.origin(*match.span())
+            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            continue
+        stops = np.cumsum([len(c.encode()) for c in text])
+        begins = np.concatenate(([0], stops[:-1]))
+        first, last = match.start() + begins * 8 // 6, match.start() + -(-stops * 8 // 6) - 1
+        if layer.starts is None:
+            yield Layer(text, first, last + 1)
+        else:
+            yield Layer(text, layer.starts[first], layer.ends[last])
+
+
+def unwrapped(layer: Layer) -> Iterator[Layer]:
+    """The layers one step inside a layer."""
+    if "%" in layer.text and (inner := _replaced(layer, PERCENT, _percent_chars)):
+        yield inner
+    if ("\\" in layer.text or "&#" in layer.text) and (inner := _replaced(layer, ESCAPE, _escaped_char)):
+        yield inner
+    yield from _unpacked(layer)
+
+
+def all_finds(text: str | None) -> list[dict]:
+    """Secrets of a text and of all that is encoded in it, by start, then kind."""
+    finds: dict[tuple[str, int, int], str] = {}
+    work, seen, outer = [Layer(text or "")], {text or ""}, True
+    while work:
+        layer = work.pop()
+        for kind, start, end in plain_finds(layer.text):
+            finds.setdefault((kind, *layer.origin(start, end)), kind if outer else f"decoded_{kind}")
+        outer = False
+        for inner in unwrapped(layer):
+            if inner.text not in seen:
+                seen.add(inner.text)
+                work.append(inner)
+    order = sorted(finds, key=lambda f: (f[1], finds[f] != f[0], KINDS.index(f[0]), f[2]))
+    return [{"kind": finds[f], "start": f[1], "end": f[2]} for f in order]
+
+
+def find_secrets(text: Column) -> Column:
+    """All finds in a text column: kind, start and end in code points."""
+
+    @F.arrow_udf(FINDS_TYPE)
+    def find(texts: pa.Array) -> pa.Array:
+        return pa.array([all_finds(text.as_py()) for text in texts], _ARROW_FINDS)
+
+    return find(text)
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as text: ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: plain secrets by kind, their places, and the places of encoded ones as well."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = docs.select("doc_id", find_secrets(F.col("text")).alias("finds"))
+    plain = F.filter("finds", lambda f: f["kind"].isin(*KINDS))
+    counts = [F.size(F.filter("finds", lambda f, k=k: f["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list(F.col("finds")).alias("spans"))
