@@ -24,6 +24,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +68,12 @@ class IdEncoder:
         return b"".join(map(self.pieces.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> IdEncoder:
+    """One encoder per worker process, which keeps its pieces from task to task."""
+    return IdEncoder(tokenizer_json)
+
+
 def _regular(text: str) -> bool:
     """Whether every space of a text follows a character that is not white space."""
     return not text.startswith(" ") and not _SPACE_AFTER_SPACE.search(text)
@@ -88,7 +95,7 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = IdEncoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, name = TaskContext.get().partitionId(), f"ids-{uuid.uuid4().hex}.bin"
         store, root = fs.FileSystem.from_uri(folder)
