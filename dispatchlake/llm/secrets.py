@@ -196,10 +196,14 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def of_kind(finds: Column, *kinds: str) -> Column:
+    return F.filter(finds, lambda find: find["kind"].isin(*kinds))
+
+
 def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: plain secrets by kind, their places, and the places of encoded ones as well."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = docs.select("doc_id", find_secrets(F.col("text")).alias("finds"))
-    plain = F.filter("finds", lambda f: f["kind"].isin(*KINDS))
-    counts = [F.size(F.filter("finds", lambda f, k=k: f["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    plain = of_kind(F.col("finds"), *KINDS)
+    counts = [F.size(of_kind(F.col("finds"), k)).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(plain), 256).alias("base_sha256"), span_list(F.col("finds")).alias("spans"))
