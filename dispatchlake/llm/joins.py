@@ -33,3 +33,14 @@ def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     wanted = keys.select(F.col(key).alias("_key"))
     close = likely_rows(df, keys, key)
     return apart.unionByName(close.join(wanted, close[key] == F.col("_key"), "left_anti"))
+
+
+def with_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """A left join with a table that matches few rows; ``few`` has one row per key.
+
+    Rows that cannot match pass by without being moved, with NULL in the new columns.
+    """
+    added = [field for field in few.schema if field.name != key]
+    apart = df.join(_occupied(few, key), _bucket(df[key]) == F.col("_bucket"), "left_anti")
+    apart = apart.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added})
+    return apart.unionByName(likely_rows(df, few, key).join(few, key, "left"))
