@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from dispatchlake import session
 from dispatchlake.llm.count_tables import gather_counts
+from dispatchlake.llm.logistic import chance, fit_logistic
 
 TRAINING_DOCUMENTS = 12_000
 PREFIXES = (3, 4, 5, 6, 7, 24)
@@ -200,24 +201,6 @@ def feature_weights(counts: np.ndarray) -> np.ndarray:
     return np.maximum(0, odds - CONFIDENCE * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))).astype(np.float32)
 
 
-def fit_logistic(rows: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rounds: int = 50) -> np.ndarray:
-    """Logistic coefficients by Newton's method, with a small ridge penalty."""
-    at = np.zeros(rows.shape[1])
-    for _ in range(rounds):
-        chance = _chance(rows @ at)
-        slope = rows.T @ (labels - chance) - penalty * at
-        curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + penalty * np.eye(len(at))
-        step = np.linalg.solve(curve, slope)
-        at += step
-        if abs(step).max() < 1e-6:
-            break
-    return at
-
-
-def _chance(logit: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-
-
 @dataclass
 class ToxicityModel:
     """The reader with its weights, and the logistic coefficients; or a constant score."""
@@ -230,7 +213,7 @@ class ToxicityModel:
         if self.coefficients is None:
             return self.constant, []
         row, words = self.reader.evidence(text)
-        return float(_chance(np.dot(row, self.coefficients))), words
+        return float(chance(np.dot(row, self.coefficients))), words
 
 
 def train(
