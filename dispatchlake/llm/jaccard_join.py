@@ -3,14 +3,15 @@
 Two sets with a similarity of at least 80 percent share one of the first
 ``n - ceil(0.8 n) + 1`` shingles of either, under any order that all sets are sorted
 by. Each order here puts rare shingles first, as counted in a table of fixed length
-over the whole corpus. Documents are tied together where they share such a prefix
-shingle, separately under each of `ORDERS` different orders; only documents that are
-tied under every order can be similar. These groups are verified exactly, by blocks
-of bounded size, and every block keeps only as many links as it takes to connect what
-is linked. Equal sets are tied to one of them beforehand.
+over the whole corpus. Documents meet where they share such a prefix shingle,
+separately under each of `ORDERS` different orders, and only those that meet under
+every order and have fitting sizes are compared exactly.
 
-No task holds a whole group: a common shingle leaves each task once, and a large
-group is split into pairs of blocks.
+A shingle with few documents gives their pairs. One with more than `FEW` only ties
+its documents together; groups tied under every order are compared by pairs of
+blocks, and every block keeps only as many links as it takes to connect what is
+linked. So no task holds a whole group, and no group is written out as pairs. Equal
+sets are tied to one of them beforehand.
 
 Defined results: a null or empty text has no shingles and links with nothing; rows
 that share an id count as one document; rows without id link with nothing.
@@ -41,6 +42,7 @@ RARITY_BUCKETS = 1 << 18
 POSTINGS_AT_ONCE = 1 << 21
 POSTINGS_PER_BUCKET = 1 << 17
 BLOCK_DOCUMENTS = 512
+FEW = 16
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
@@ -84,18 +86,34 @@ def prefix(shingles: np.ndarray, rarity: np.ndarray, order: int, percent: int) -
     return shingles[rank <= np.partition(rank, length - 1)[length - 1]]
 
 
-def _ties(shingles: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each shingle's first posting, and distinct pairs of its smallest id with the others."""
+def _sorted_postings(shingles: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Postings by shingle and id, with the start and size of each posting's group."""
     order = np.lexsort((ids, shingles))
     shingles, ids = shingles[order], ids[order]
-    first = np.concatenate(([True], shingles[1:] != shingles[:-1]))
-    leaders = ids[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    pairs = np.unique(np.stack([leaders, ids])[:, leaders != ids], axis=1)
-    return np.flatnonzero(first), order, pairs
+    starts = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1])))
+    sizes = np.diff(np.append(starts, len(ids)))
+    return shingles, ids, np.repeat(starts, sizes), np.repeat(sizes, sizes)
+
+
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    pairs = np.stack([first, second])[:, first != second]
+    return np.unique(pairs, axis=1) if pairs.size else pairs
+
+
+def _meetings(shingles: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of documents with a rare shingle in common, and ties of those with a frequent one."""
+    shingles, ids, starts, sizes = _sorted_postings(shingles, ids)
+    few, places = sizes <= FEW, np.arange(len(ids))
+    firsts, seconds = [ids[:0]], [ids[:0]]
+    for step in range(1, FEW):
+        at = places[few & (places + step < starts + sizes)]
+        firsts.append(ids[at])
+        seconds.append(ids[at + step])
+    return _distinct_pairs(np.concatenate(firsts), np.concatenate(seconds)), _distinct_pairs(ids[starts[~few]], ids[~few])
 
 
 def tie_documents(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, rarity: Broadcast, buckets: int) -> DataFrame:
-    """Pairs (order, src, dst) that connect the documents with a common prefix shingle."""
+    """Meetings (tie, frequent, src, dst) of documents with a common prefix shingle; ``tie`` is the order."""
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -123,8 +141,11 @@ def tie_documents(docs: DataFrame, doc_id: str, text: str, words: int, percent:
                 continue
             shingles = np.concatenate([s for s, _ in postings])
             ids = np.repeat(np.array([i for _, i in postings], np.int64), [len(s) for s, _ in postings])
-            first, by, pairs = _ties(shingles, ids)
-            shingles, ids = shingles[by][first], ids[by][first]  # in ascending order of shingles
+            shingles, ids, starts, _ = _sorted_postings(shingles, ids)
+            # A few postings show that a shingle is frequent; the rest is tied to the first one here.
+            sent = np.arange(len(ids)) - starts <= FEW
+            pairs = _distinct_pairs(ids[starts[~sent]], ids[~sent])
+            shingles, ids = shingles[sent], ids[sent]
             bounds = np.searchsorted(shingles, np.arange(1, buckets, dtype=np.uint64) * np.uint64((1 << 64) // buckets))
             parts = zip(np.split(shingles, bounds), np.split(ids, bounds), strict=True)
             rows = [(b * ORDERS + order, s.tobytes(), i.tobytes()) for b, (s, i) in enumerate(parts) if len(s)]
@@ -140,40 +161,77 @@ def tie_documents(docs: DataFrame, doc_id: str, text: str, words: int, percent:
         for bucket, parts in groupby(rows, key=lambda row: row["bucket"]):
             if bucket < 0:
                 for row in parts:
-                    yield _links(-1 - bucket, np.frombuffer(row["a"], np.int64), np.frombuffer(row["b"], np.int64))
+                    yield _met(-1 - bucket, True, np.stack([np.frombuffer(row[c], np.int64) for c in "ab"]))
                 continue
             parts = list(parts)
             shingles = np.frombuffer(b"".join(r["a"] for r in parts), np.uint64)
-            pairs = _ties(shingles, np.frombuffer(b"".join(r["b"] for r in parts), np.int64))[2]
-            if pairs.size:
-                yield _links(bucket % ORDERS, pairs[0], pairs[1])
+            pairs, ties = _meetings(shingles, np.frombuffer(b"".join(r["b"] for r in parts), np.int64))
+            yield _met(bucket % ORDERS, False, pairs)
+            yield _met(bucket % ORDERS, True, ties)
 
     rows = docs.select(F.col(doc_id).cast("bigint"), F.col(text).cast("string")).where(F.col(doc_id).isNotNull())
     postings = rows.mapInArrow(local, "bucket bigint, a binary, b binary")
     # Pairs found within a task need no meeting place and are dealt out by their content.
     place = F.when(F.col("bucket") < 0, F.xxhash64("a")).otherwise(F.col("bucket"))
-    return postings.repartition(place).sortWithinPartitions("bucket").mapInArrow(across, "tie int, src bigint, dst bigint")
+    return postings.repartition(place).sortWithinPartitions("bucket").mapInArrow(across, "tie int, frequent boolean, src bigint, dst bigint")
 
 
-def _links(order: int, src: np.ndarray, dst: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.full(len(src), order, np.int32)), pa.array(src), pa.array(dst)], ["tie", "src", "dst"])
+def _met(order: int, frequent: bool, pairs: np.ndarray) -> pa.RecordBatch:
+    count = pairs.shape[1]
+    columns = [pa.array(np.full(count, order, np.int32)), pa.array(np.full(count, frequent)), pa.array(pairs[0]), pa.array(pairs[1])]
+    return pa.RecordBatch.from_arrays(columns, ["tie", "frequent", "src", "dst"])
 
 
-def candidate_groups(ties: DataFrame) -> DataFrame:
-    """(id, group, size) of documents that are tied to others under every order."""
+def tied_documents(met: DataFrame) -> DataFrame:
+    """(id, g0, g1, ...): the group of documents tied by frequent shingles, under each order."""
     src, dst = (F.col(c) * ORDERS + F.col("tie") for c in ("src", "dst"))
-    tied = connected_components(ties.select(src.alias("src"), dst.alias("dst")))
+    tied = connected_components(met.where("frequent").select(src.alias("src"), dst.alias("dst")))
     order = F.pmod("node", F.lit(ORDERS))
-    groups = (
-        tied.groupBy(((F.col("node") - order) / ORDERS).cast("bigint").alias("id"))
-        .agg(*[F.max(F.when(order == k, F.col("component"))).alias(f"g{k}") for k in range(ORDERS)])
-        .dropna()
-    )
+    groups = [F.max(F.when(order == k, F.col("component"))).alias(f"g{k}") for k in range(ORDERS)]
+    return tied.groupBy(F.floor(F.col("node") / ORDERS).alias("id")).agg(*groups)
+
+
+def candidate_groups(tied: DataFrame) -> DataFrame:
+    """(id, group, size) of documents that are tied to others under every order."""
     keys = [f"g{k}" for k in range(ORDERS)]
+    groups = tied.dropna()
     sizes = groups.groupBy(*keys).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     return groups.join(sizes, keys).select("id", F.struct(*keys).alias("group"), "size")
 
 
+def candidate_pairs(met: DataFrame, tied: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) that meet under every order, by a rare shingle at least once, and fit in size."""
+    pairs = met.where("NOT frequent").groupBy("src", "dst").agg(*[F.max(F.col("tie") == k).alias(f"m{k}") for k in range(ORDERS)])
+    known = sets.groupBy(F.col("doc_id").alias("id")).agg(F.max("n_shingles").alias("n"), F.min("n_shingles").alias("least"))
+    known = known.join(tied, "id", "left")
+    for side in ("src", "dst"):
+        pairs = pairs.join(known.select([F.col(c).alias(f"{side}_{c}" if c != "id" else side) for c in known.columns]), side)
+    meets = F.lit(True)
+    for k in range(ORDERS):
+        meets &= F.col(f"m{k}") | F.coalesce(F.col(f"src_g{k}") == F.col(f"dst_g{k}"), F.lit(False))
+    fits = (100 * F.col("src_n") >= percent * F.col("dst_least")) & (100 * F.col("dst_n") >= percent * F.col("src_least"))
+    return pairs.where(meets & fits).select("src", "dst")
+
+
+def verify_pairs(docs: DataFrame, pairs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """The pairs whose sets are similar."""
+
+    @F.arrow_udf("boolean")
+    def similar(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(left, right, strict=True):
+            one, two = shingle_set(a.as_py(), words), shingle_set(b.as_py(), words)
+            shared = len(one) + len(two) - len(np.union1d(one, two))
+            found.append(100 * shared >= percent * (len(one) + len(two) - shared))
+        return pa.array(found, pa.bool_())
+
+    texts = docs.select(F.col(doc_id).cast("bigint").alias("id"), F.col(text).cast("string").alias("text"))
+    texts = likely_rows(texts, pairs.select(F.explode(F.array("src", "dst")).alias("id")), "id")
+    first = pairs.join(texts.select(F.col("id").alias("src"), F.col("text").alias("a")), "src")
+    both = first.join(texts.select(F.col("id").alias("dst"), F.col("text").alias("b")), "dst")
+    return both.where(similar("a", "b")).select("src", "dst")
+
+
 def block_links(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of two blocks; of one block, if ``right`` is empty."""
     both = left + right
@@ -237,9 +295,11 @@ def similar_documents(
     rarity = gather_counts(docs.select(F.col(text).cast("string")), _count_rarity(words), ORDERS * RARITY_BUCKETS)
     postings = int(rarity.sum()) // ORDERS * (101 - percent) // 100
     buckets = max(64, postings // POSTINGS_PER_BUCKET)
-    ties = tie_documents(docs, doc_id, text, words, percent, spark.sparkContext.broadcast(rarity), buckets)
-    groups = candidate_groups(ties).checkpoint()
-    links = verify_groups(docs, groups, doc_id, text, words, percent)
+    met = tie_documents(docs, doc_id, text, words, percent, spark.sparkContext.broadcast(rarity), buckets).distinct().checkpoint()
+    tied = tied_documents(met).checkpoint()
+    groups = candidate_groups(tied).checkpoint()
+    pairs = candidate_pairs(met, tied, sets, percent).checkpoint()
+    links = verify_groups(docs, groups, doc_id, text, words, percent).union(verify_pairs(docs, pairs, doc_id, text, words, percent))
     firsts = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("dst"))
     copies = sets.join(firsts, "digest").select(F.col("doc_id").alias("src"), "dst")
     components = connected_components(links.union(copies.where("src <> dst")))
