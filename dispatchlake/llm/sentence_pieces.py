@@ -34,7 +34,6 @@ _MARK = WORD_MARK.encode()
 _WORD_START = re.compile("(?<=[^ ]) ")
 
 PIECES_TYPE = "struct<ids:array<int>, starts:array<int>, ends:array<int>>"
-_ARROW_PIECES = pa.struct([(name, pa.list_(pa.int32())) for name in ("ids", "starts", "ends")])
 DIGEST_TYPE = "struct<n_tokens:bigint, ids_sha256:string, decoded_sha256:string, n_bytes:bigint>"
 _ARROW_DIGEST = pa.struct([
     ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string()), ("n_bytes", pa.int64()),
@@ -156,12 +155,14 @@ def encode_pieces(text: Column, model_file: str) -> Column:
 
     @F.arrow_udf(PIECES_TYPE)
     def encode(texts: pa.Array) -> pa.Array:
-        codec, rows = _codec(model), []
-        for text in texts.to_pylist():
-            ids = codec.encode(text or "")
-            starts, ends = codec.spans(text or "", ids)
-            rows.append({"ids": ids.tolist(), "starts": starts.tolist(), "ends": ends.tolist()})
-        return pa.array(rows, _ARROW_PIECES)
+        codec, found = _codec(model), []
+        for value in texts:
+            text = value.as_py() or ""
+            ids = codec.encode(text)
+            found.append((ids, *codec.spans(text, ids)))
+        offsets = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
+        columns = [np.concatenate([np.empty(0, np.int32), *part]).astype(np.int32) for part in zip(*found, strict=True)] or [np.empty(0, np.int32)] * 3
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, column) for column in columns], ["ids", "starts", "ends"])
 
     return encode(text)
 

@@ -6,6 +6,8 @@ the byte values, so all shingles of a text come from one running sum.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _COEFFICIENTS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -33,6 +35,20 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, size), _powers(_INVERSE, size)
 
 
+def running_hash(data: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any ranges of the data, given their starts and ends."""
+    values = np.frombuffer(data, np.uint8)
+    _Powers.reach(len(data) + 1)
+    down, sums = _Powers.down, np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_COEFFICIENTS[values] * _Powers.up[: len(data)], out=sums[1:])
+    return lambda starts, ends: (sums[ends] - sums[starts]) * down[starts]
+
+
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Spread hashes over the whole range; different ones stay different."""
+    return (hashes ^ (hashes >> np.uint64(32))) * _MIX
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words, lower-cased in ASCII.
 
@@ -42,13 +58,8 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     found = (text or "").encode("utf-8", "replace").lower().split()
     if not found:
         return np.empty(0, np.uint64)
-    data = np.frombuffer(b" ".join(found) + b" ", np.uint8)
-    _Powers.reach(len(data))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_COEFFICIENTS[data] * _Powers.up[: len(data)], out=sums[1:])
-    ends = np.flatnonzero(data == 0x20) + 1
+    data = b" ".join(found) + b" "
+    ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 0x20) + 1
     starts = np.concatenate(([0], ends[:-1]))
     width = min(words, len(found))
-    first, last = starts[: len(found) - width + 1], ends[width - 1 :]
-    hashes = (sums[last] - sums[first]) * _Powers.down[first]
-    return np.unique((hashes ^ (hashes >> np.uint64(32))) * _MIX)
+    return np.unique(mixed(running_hash(data)(starts[: len(found) - width + 1], ends[width - 1 :])))
