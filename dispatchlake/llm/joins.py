@@ -23,16 +23,17 @@ def _occupied(keys: DataFrame, key: str) -> DataFrame:
 
 def likely_rows(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """All rows whose key is among the keys, and a few others."""
-    return df.join(_occupied(keys, key), _bucket(df[key]) == F.col("_bucket"), "left_semi")
+    occupied = _occupied(keys, key)
+    return df.join(occupied, _bucket(df[key]) == occupied["_bucket"], "left_semi")
 
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among the keys; rows without key stay."""
     occupied = _occupied(keys, key)
-    apart = df.join(occupied, _bucket(df[key]) == F.col("_bucket"), "left_anti")
+    apart = df.join(occupied, _bucket(df[key]) == occupied["_bucket"], "left_anti")
     wanted = keys.select(F.col(key).alias("_key"))
     close = likely_rows(df, keys, key)
-    return apart.unionByName(close.join(wanted, close[key] == F.col("_key"), "left_anti"))
+    return apart.unionByName(close.join(wanted, close[key] == wanted["_key"], "left_anti"))
 
 
 def with_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
@@ -41,6 +42,7 @@ def with_few(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
     Rows that cannot match pass by without being moved, with NULL in the new columns.
     """
     added = [field for field in few.schema if field.name != key]
-    apart = df.join(_occupied(few, key), _bucket(df[key]) == F.col("_bucket"), "left_anti")
+    occupied = _occupied(few, key)
+    apart = df.join(occupied, _bucket(df[key]) == occupied["_bucket"], "left_anti")
     apart = apart.withColumns({field.name: F.lit(None).cast(field.dataType) for field in added})
     return apart.unionByName(likely_rows(df, few, key).join(few, key, "left"))

@@ -59,7 +59,8 @@ BOILERPLATE_NAMES = frozenset(
 #: Elements that a new one of the same kind ends.
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-ELEMENT_ODDS = 6.0
+#: What an element or a name says outweighs what the classifier makes of the text.
+ELEMENT_ODDS, MOST_ODDS = 6.0, 4.0
 NEIGHBOUR_WEIGHT = 3.0
 LENGTHS, LINKS, STOPS, KINDS, NAMED = 6, 4, 3, 4, 3
 BINS = LENGTHS * LINKS * STOPS * KINDS * NAMED
@@ -178,7 +179,8 @@ def block_odds(counts: np.ndarray) -> np.ndarray:
     # Elements of either kind weigh the same, however many blocks they have.
     against, agreed = (100 * side / max(side.sum(), 1) for side in (against, agreed))
     rows = _features()
-    return rows @ fit_logistic(rows, agreed, against + agreed, PRIOR, penalty=1.0)
+    odds = rows @ fit_logistic(rows, agreed, against + agreed, PRIOR, penalty=1.0)
+    return np.clip(odds, -MOST_ODDS, MOST_ODDS)
 
 
 def _closeness(a: Block, b: Block) -> float:
