@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from dispatchlake import session
 
+#: Links that one task takes; small tables then need few tasks in every step.
+LINKS_PER_TASK = 250_000
+
 
 def _tied(links: DataFrame) -> DataFrame:
     """Links as distinct (larger, smaller) pairs of different ids."""
@@ -44,9 +47,9 @@ def connected_components(links: DataFrame, first: str = "src", second: str = "ds
     a, b = F.col(first), F.col(second)
     present = links.where(a.isNotNull() & b.isNotNull())
     stars = _tied(present.select(F.greatest(a, b).alias("larger"), F.least(a, b).alias("smaller"))).checkpoint()
-    state = None
+    state, tasks = None, 1 + stars.count() // LINKS_PER_TASK
     while True:
-        stars = _tied(_small_star(_tied(_large_star(stars)))).checkpoint()
+        stars = _tied(_small_star(_large_star(stars))).coalesce(tasks).checkpoint()
         mark = F.sum(F.xxhash64("larger", "smaller").cast("decimal(20,0)"))
         now = stars.agg(F.count(F.lit(1)), mark).first()
         if now == state:
