@@ -31,20 +31,22 @@ def gather_counts(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for row in batch.to_pylist():
-                part = np.frombuffer(row["counts"], np.int64)
+                part = np.frombuffer(row["counts"], f"<u{row['width']}").astype(np.int64)
                 sums[row["block"]] = sums[row["block"]] + part if row["block"] in sums else part
         for block, part in sums.items():
             yield _row(block, part)
 
-    kind = "block int, counts binary"
+    kind = "block int, width int, counts binary"
     summed = df.mapInArrow(local, kind).repartition("block").mapInArrow(total, kind)
     table = np.zeros(length, np.int64)
     for row in summed.toLocalIterator():
-        part = np.frombuffer(row.counts, np.int64)
+        part = np.frombuffer(row.counts, f"<u{row.width}")
         table[row.block * BLOCK : row.block * BLOCK + len(part)] = part
     return table
 
 
 def _row(block: int, counts: np.ndarray) -> pa.RecordBatch:
-    packed = np.ascontiguousarray(counts, np.int64).tobytes()
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([packed], pa.binary())], ["block", "counts"])
+    """A block in the narrowest unsigned numbers that hold it."""
+    width = np.min_scalar_type(int(counts.max())).itemsize
+    columns = [pa.array([block], pa.int32()), pa.array([width], pa.int32()), pa.array([counts.astype(f"<u{width}").tobytes()], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["block", "width", "counts"])

@@ -38,16 +38,17 @@ from dispatchlake.operators.components import connected_components
 WORDS = 5
 PERCENT = 80
 ORDERS = 2
-RARITY_BUCKETS = 1 << 18
+RARITY_BITS = 20
+RARITY_BUCKETS = 1 << RARITY_BITS
 POSTINGS_AT_ONCE = 1 << 21
 POSTINGS_PER_BUCKET = 1 << 17
 BLOCK_DOCUMENTS = 512
-FEW = 16
+FEW = 64
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
 def _rarity_bucket(shingles: np.ndarray, order: int) -> np.ndarray:
-    return ((shingles * np.uint64(_MIXERS[order])) >> np.uint64(46)).astype(np.int64) + order * RARITY_BUCKETS
+    return ((shingles * np.uint64(_MIXERS[order])) >> np.uint64(64 - RARITY_BITS)).astype(np.int64) + order * RARITY_BUCKETS
 
 
 def _count_rarity(words: int):
