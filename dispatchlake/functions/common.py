@@ -14,6 +14,10 @@ MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
 
+# A full date first; a year or a clock time alone names no moment.
+TIMESTAMP_SHAPE = r"^\s*[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?:[ T].*)?\s*$"
+
+
 def clean_text(col: Column) -> Column:
     """Strip outer spaces (not tabs)."""
     return F.trim(col)
@@ -32,7 +36,7 @@ def digits_only(col: Column) -> Column:
 def parse_timestamp(col: Column) -> Column:
     """Text to timestamp: ``yyyy-MM-dd`` with optional time and fraction, or
     ISO-8601 with ``T`` and ``Z``; anything unreadable becomes NULL."""
-    return F.try_to_timestamp(col)
+    return F.when(col.rlike(TIMESTAMP_SHAPE), F.try_to_timestamp(col))
 
 
 def epoch_ms_to_timestamp(col: Column) -> Column:
@@ -77,7 +81,8 @@ def money_mean(col: Column) -> Column:
 
 def money_mean_of(total: Column, count: Column) -> Column:
     """Mean from a pre-aggregated sum and count, as DECIMAL(14,6) half up."""
-    return F.when(count > 0, (total / count).cast("decimal(14,6)"))
+    # At this width the quotient has six places at once, so it is rounded only once.
+    return F.when(count > 0, (total.cast("decimal(38,2)") / count).cast("decimal(14,6)"))
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -7,10 +7,7 @@ Clusters are the connected components of these links.
 The links are never expanded into all pairs of a shared value: every id is
 joined only to the smallest id holding the same value (a star per value),
 which keeps the edge count linear in the number of (id, value) pairs even
-when one value is shared by very many ids. Components are then found by
-iterated minimum-label propagation with pointer jumping; each round is a
-join and an aggregate, and the label table is checkpointed every round so
-lineage stays short.
+when one value is shared by very many ids.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispatchlake.functions.common import digits_only
+from dispatchlake.operators.components import connected_components
 
 MIN_PHONE_DIGITS = 10
 
@@ -37,64 +35,19 @@ def link_keys(bronze_drivers: DataFrame) -> DataFrame:
     return by_licence.unionByName(by_phone).distinct()
 
 
-def star_edges(keys: DataFrame) -> DataFrame:
-    """Undirected edges from each id to the smallest id sharing a value."""
-    roots = keys.groupBy("link").agg(F.min("driver_id").alias("root"))
-    edges = (
-        keys.join(roots, "link")
-        .where(F.col("driver_id") != F.col("root"))
-        .select(F.col("driver_id").alias("src"), F.col("root").alias("dst"))
-    )
-    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label) with label = smallest node of its component.
-
-    ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` in both
-    directions. Stops when no label changes; raises if that takes longer than
-    ``max_rounds`` rounds rather than return a partial answer.
-    """
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        step = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of one's label.
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint()
-        )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "node")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def star_links(keys: DataFrame) -> DataFrame:
+    """Links (src, dst) from each id to the smallest id sharing a value."""
+    roots = keys.groupBy("link").agg(F.min("driver_id").alias("dst"))
+    return keys.join(roots, "link").select(F.col("driver_id").alias("src"), "dst")
 
 
 def identity_clusters(bronze_drivers: DataFrame) -> DataFrame:
     """One row per non-NULL courier id: its cluster (smallest id) and cluster size."""
-    nodes = bronze_drivers.where(F.col("driver_id").isNotNull()).select(
-        F.col("driver_id").alias("node")
+    nodes = bronze_drivers.where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
+    components = connected_components(star_links(link_keys(bronze_drivers)))
+    labels = nodes.join(components, F.col("driver_id") == F.col("node"), "left").select(
+        F.col("driver_id").alias("node"), F.coalesce("component", "driver_id").alias("label")
     )
-    edges = star_edges(link_keys(bronze_drivers))
-    labels = connected_components(nodes, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (
         labels.join(sizes, "label")

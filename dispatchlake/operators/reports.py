@@ -352,6 +352,9 @@ def weekday_orders(o: DataFrame) -> DataFrame:
     ).orderBy(day_order.asc_nulls_first(), "order_day_of_week")
 
 
+MICROS_PER_HOUR = 3_600_000_000
+
+
 def status_gaps(s: DataFrame) -> DataFrame:
     """Every timed event after the first of its order, with minutes since the previous.
 
@@ -366,7 +369,11 @@ def status_gaps(s: DataFrame) -> DataFrame:
         "status_name",
     )
     pairs = previous_in_order(
-        timed, "order_id", ["event_us", "status_id", "status_name"], ["event_us", "status_name"]
+        timed,
+        "order_id",
+        ["event_us", "status_id", "status_name"],
+        ["event_us", "status_name"],
+        F.floor(F.col("event_us") / MICROS_PER_HOUR),
     )
     return pairs.select(
         "order_id",
@@ -466,7 +473,7 @@ def business_hours_split(o: DataFrame, s: DataFrame) -> DataFrame:
         "time_category",
         F.col("order_count").cast("bigint").alias("order_count"),
         money_mean_of(F.col("_amount"), F.col("_amounts")).alias("avg_order_value"),
-        F.col("_amount").cast("decimal(20,2)").alias("total_revenue"),
+        F.when(F.col("_amounts") > 0, F.col("_amount").cast("decimal(20,2)")).alias("total_revenue"),
     ).orderBy("time_category")
 
 

@@ -1,124 +1,41 @@
 """Previous row within a key, in a total order, without one task per key.
 
-``lag(...) OVER (PARTITION BY key ORDER BY ...)`` puts every row of a key in
-one task. Status events have a key (a replaying producer's order) that holds
-a large share of all rows, so that task would sort a large share of the table
-alone. Here the rows are instead range-partitioned on the *whole* sort key
-``(key, order columns)``, which splits a hot key across as many tasks as its
-size needs:
-
-1. ``repartitionByRange`` + ``sortWithinPartitions`` on the full sort key,
-   then ``checkpoint()`` so the partitioning and order are fixed on shared
-   storage and lineage is cut;
-2. the last row of every partition is taken with a max over the sort-key
-   struct (one row per partition, so this result is bounded by the
-   partition count, not by the data);
-3. a vectorised pass per partition (``mapInPandas``) pairs each row with the
-   row before it, using step 2 for the first row of a partition.
-
-The output is exact and equals the window form, which
-:func:`previous_in_order_window` keeps as the reference.
+A plain ``lag`` over a key puts all its rows in one task, and one order of a
+replaying producer holds a large share of all status events. Here ``lag`` runs
+within each key *and hour*. The first row of an hour then takes its predecessor
+from the last row of the key's previous hour that has any; those hours are found
+from one summary row per key and hour.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 
 def previous_in_order(
-    df: DataFrame,
-    key: str,
-    order_cols: list[str],
-    carry_cols: list[str],
-    partitions: int | None = None,
+    df: DataFrame, key: str, order_cols: list[str], carry_cols: list[str], stretch: Column
 ) -> DataFrame:
     """Rows that have a predecessor within their ``key``, with ``prev_<c>`` columns.
 
-    Rows are ordered by ``order_cols`` ascending, NULLs first; NULL keys form
-    one key. ``carry_cols`` are copied from the predecessor as ``prev_<c>``.
-    Rows with identical sort keys are consecutive, so ties pair with each other.
-    Pass times as epoch numbers: values cross to Python only as plain numbers
-    and text.
+    Rows are ordered by ``order_cols`` ascending, NULLs first; NULL keys form one
+    key. ``stretch`` must not descend in that order: it is the hour, or whatever else
+    cuts a large key into parts that a task can take. Rows with equal sort keys follow
+    each other, so ties pair with each other.
     """
-    sort_cols = [key] + order_cols
-    cols = list(dict.fromkeys(df.columns))
-    ordering = [F.col(c).asc_nulls_first() for c in sort_cols]
-    # Without an explicit count, adaptive execution sizes the range partitions
-    # from the data (coalescing small ones); the boundaries below are taken
-    # from the materialised partitions either way.
-    if partitions:
-        ranged = df.select(*cols).repartitionByRange(partitions, *ordering)
-    else:
-        ranged = df.select(*cols).repartitionByRange(*ordering)
-    ranged = ranged.sortWithinPartitions(*ordering).checkpoint(eager=True)
-
-    # Last row of each non-empty partition (bounded by the partition count).
-    struct_cols = list(dict.fromkeys(sort_cols + carry_cols))
-    last_struct = F.max(F.struct(*[F.col(c) for c in struct_cols]))
-    lasts = (
-        ranged.withColumn("_pid", F.spark_partition_id())
-        .groupBy("_pid")
-        .agg(last_struct.alias("_last"))
-        .select("_pid", *[F.col(f"_last.{c}").alias(c) for c in dict.fromkeys([key] + carry_cols)])
-        .collect()
-    )
-    lasts.sort(key=lambda r: r["_pid"])
-    # The predecessor of a partition's first row is the last row of the
-    # nearest earlier non-empty partition.
-    boundary = {}
-    previous = None
-    for row in lasts:
-        boundary[row["_pid"]] = previous
-        previous = {c: row[c] for c in [key] + carry_cols}
-
-    prev_fields = [StructField(f"prev_{c}", df.schema[c].dataType) for c in carry_cols]
-    out_schema = StructType([df.schema[c] for c in cols] + prev_fields)
-
-    # The per-partition function is self-contained (it refers to no module
-    # function of this package), so executors need only pandas, not this library.
-    def pair(batches):
-        def same(a: pd.Series, b: pd.Series) -> pd.Series:
-            both_null = a.isna() & b.isna()
-            return ((a == b) & ~a.isna() & ~b.isna()) | both_null
-
-        pid = TaskContext.get().partitionId()
-        carry = boundary.get(pid)
-        for batch in batches:
-            if batch.empty:
-                continue
-            prev_key = batch[key].shift(1)
-            prev_vals = {c: batch[c].shift(1) for c in carry_cols}
-            if carry is not None:
-                prev_key.iloc[0] = carry[key]
-                for c in carry_cols:
-                    prev_vals[c] = prev_vals[c].astype(object)
-                    prev_vals[c].iloc[0] = carry[c]
-            has_prev = same(batch[key], prev_key)
-            if carry is None:
-                has_prev.iloc[0] = False
-            out = batch[cols].copy()
-            for c in carry_cols:
-                out[f"prev_{c}"] = prev_vals[c]
-            out = out[has_prev.to_numpy()]
-            last = batch.iloc[-1]
-            carry = {c: last[c] for c in [key] + carry_cols}
-            if not out.empty:
-                yield out
-
-    return ranged.mapInPandas(pair, out_schema)
-
-
-def previous_in_order_window(
-    df: DataFrame, key: str, order_cols: list[str], carry_cols: list[str]
-) -> DataFrame:
-    """The same result with a ``lag`` window: one task per key (reference form)."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    with_prev = df.withColumns(
-        {f"prev_{c}": F.lag(c).over(w) for c in carry_cols}
-        | {"_n": F.row_number().over(w)}
+    rows = df.withColumns({"_stretch": stretch, "_row": F.struct(*order_cols), "_kept": F.struct(*carry_cols)})
+    within = Window.partitionBy(key, "_stretch").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    rows = rows.withColumns({"_first": F.row_number().over(within) == 1, "_before": F.lag("_kept").over(within)})
+    # The greatest row of a stretch is its last one: structs compare field by field, NULLs first.
+    ends = rows.groupBy(key, "_stretch").agg(F.max(F.struct("_row", "_kept"))["_kept"].alias("_last"))
+    stretches = Window.partitionBy(key).orderBy(F.col("_stretch").asc_nulls_first())
+    ends = ends.select(
+        F.col(key).alias("_key"),
+        F.col("_stretch").alias("_at"),
+        F.lag("_last").over(stretches).alias("_end"),
+    ).where(F.col("_end").isNotNull())
+    matched = rows.where("_first").join(
+        ends, F.col(key).eqNullSafe(F.col("_key")) & F.col("_stretch").eqNullSafe(F.col("_at"))
     )
-    return with_prev.where(F.col("_n") > 1).drop("_n")
+    paired = rows.where("NOT _first").unionByName(matched.withColumn("_before", F.col("_end")).select(rows.columns))
+    return paired.select(*df.columns, *[F.col(f"_before.{c}").alias(f"prev_{c}") for c in carry_cols])

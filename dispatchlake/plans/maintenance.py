@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dispatchlake.functions.common import parse_timestamp
 from dispatchlake import schemas
 from dispatchlake.functions import clock
 from dispatchlake.sources import feeds, status_lines, tables
@@ -108,7 +109,7 @@ def incremental_orders_load(
     """
     existing = tables.read_table(spark, target) if tables.path_exists(spark, target) else None
     bronze = feeds.bronze_orders(source, load_time)
-    order_time = F.try_to_timestamp(F.col("order_date"))
+    order_time = parse_timestamp(F.col("order_date"))
     selected = feeds.new_rows(bronze.withColumn("_t", order_time), existing, "_t", "load_dts").drop("_t")
     # Fix the selection before the append: evaluated afterwards, the mark
     # would already include the appended rows.

@@ -43,7 +43,8 @@ def refresh_silver_layer(
     now_ts = clock.as_timestamp(now)
     if now is None:
         # One clock for the whole run: fold it to a literal once.
-        now_ts = clock.as_timestamp(spark.range(1).select(F.current_timestamp()).first()[0])
+        # As text, since a Python datetime would pass through this machine's zone.
+        now_ts = clock.as_timestamp(spark.range(1).select(F.current_timestamp().cast("string")).first()[0])
     tables.write_table(
         quality.bronze_null_profile(bronze["drivers"], bronze["orders"], bronze["status"]),
         f"{root}/bronze_null_profile",

@@ -16,7 +16,7 @@ from dispatchlake import session
 from dispatchlake.functions import clock
 from dispatchlake.operators import landing as landing_reports
 from dispatchlake.operators import quality
-from dispatchlake.plans import maintenance, refresh
+from dispatchlake.plans import maintenance, refresh, reporting
 from dispatchlake.plans.layers import layers, read_feed
 from dispatchlake.sources import tables
 
@@ -119,3 +119,31 @@ def incremental_load_gaps(
     return landing_reports.incremental_load_gaps(
         read_feed(spark, folder, "order_feed"), read_feed(spark, folder, "landing_files"), c
     )
+
+
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a table into a fresh run folder and read it back."""
+    path = f"{session.run_dir(spark, 'tables')}/{name}"
+    tables.write_table(df, path)
+    return tables.read_table(spark, path)
+
+
+def write_silver_drivers(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Build, write and read back the silver drivers table."""
+    return _stored(spark, layers(spark, folder, now).silver_drivers, "silver_drivers")
+
+
+def write_silver_orders(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Build, write and read back the silver orders table."""
+    return _stored(spark, layers(spark, folder, now).silver_orders, "silver_orders")
+
+
+def write_silver_status(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Build, write and read back the silver status table."""
+    return _stored(spark, layers(spark, folder, now).silver_status, "silver_status")
+
+
+def write_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rejected raw lines to the quarantine table and read it back, in file order."""
+    rejected = reporting.quarantine_status_lines(spark, folder)
+    return _stored(spark, rejected, "status_quarantine").orderBy("source_file", "line_number")

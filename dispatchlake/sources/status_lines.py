@@ -13,12 +13,12 @@ Unknown fields are ignored and absent ones read as NULL. Every other line is
 byte-order mark, duplicate keys, non-JSON markers and text where a number is
 required. Good and rejected lines partition the input.
 
-Lines are parsed once into Spark's VARIANT type, whose parser is strict
-JSON, and the field types are checked on the variant. A reader that casts
-leniently (such as ``from_json`` into string columns) would accept a number
-where text is required and could not tell them apart. Everything runs as
-built-in expressions inside whole-stage code generation; there is no Python
-per line.
+Each line is parsed into Spark's VARIANT type, whose parser is strict JSON but
+ignores what follows a complete value. So a line is parsed within an array and
+within an object: both succeed only if the line is one value and nothing else.
+Both results, and the types of the fields, stand behind a generator of one row,
+which keeps the optimizer from repeating the parse for every column that uses it.
+Everything runs as built-in expressions; there is no Python per line.
 """
 
 from __future__ import annotations
@@ -47,6 +47,11 @@ def _absent_or_number(kind: Column) -> Column:
     )
 
 
+def _once(df: DataFrame, into: str, /, **columns: Column) -> DataFrame:
+    """Add a struct of columns that are computed once per row, however often they are used."""
+    return df.select("*", F.explode(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))).alias(into))
+
+
 def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``is_good`` and the parsed, flattened event fields to each line.
 
@@ -55,20 +60,28 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     absent or of another type.
     """
     raw = F.col(value_col)
-    v = F.try_parse_json(raw)
-    status_kind = _kind(v, "$.status")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}"))).isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    parsed = _once(lines, "_parsed", listed=listed, alone=alone)
+    v = F.when(F.col("_parsed.alone"), F.try_variant_get(F.col("_parsed.listed"), "$[0]", "variant"))
+    paths = {
+        "id": "$.status_id", "order": "$.order_identifier", "emitted": "$.dt_current_timestamp",
+        "status": "$.status", "name": "$.status.status_name", "time": "$.status.timestamp",
+    }
+    whole = F.schema_of_variant(v).startswith("OBJECT")
+    typed = _once(parsed, "_t", v=v, whole=whole, **{name: _kind(v, path) for name, path in paths.items()})
+    kind = {name: F.col(f"_t.{name}") for name in paths}
     good = F.coalesce(
-        is_object
-        & _absent_or(_kind(v, "$.status_id"), *_INTEGER)
-        & _absent_or(_kind(v, "$.order_identifier"), "STRING")
-        & _absent_or(_kind(v, "$.dt_current_timestamp"), "STRING")
-        & (status_kind.isNull() | (status_kind == "VOID") | status_kind.startswith("OBJECT"))
-        & _absent_or(_kind(v, "$.status.status_name"), "STRING")
-        & _absent_or_number(_kind(v, "$.status.timestamp")),
+        F.col("_t.whole")
+        & _absent_or(kind["id"], *_INTEGER)
+        & _absent_or(kind["order"], "STRING")
+        & _absent_or(kind["emitted"], "STRING")
+        & (kind["status"].isNull() | (kind["status"] == "VOID") | kind["status"].startswith("OBJECT"))
+        & _absent_or(kind["name"], "STRING")
+        & _absent_or_number(kind["time"]),
         F.lit(False),
     )
-    with_variant = lines.withColumn("_v", v).withColumn("is_good", good)
+    with_variant = typed.select(*lines.columns, F.col("_t.v").alias("_v"), good.alias("is_good"))
     pv = F.col("_v")
 
     def field(path: str, kind: str) -> Column:

@@ -4,9 +4,9 @@ Writes replace or append whole folders with Spark's file commit protocol, so
 a folder never shows a half-written job. Replacing a table *that the new
 contents are read from* (adding columns in place, compaction) goes through a
 staging folder and a rename swap, because Spark refuses to overwrite a path
-it is reading. The swap is two renames: readers never see a partial table,
-and a failure before the swap leaves the old table untouched. It is not safe
-for concurrent writers of the same table.
+it is reading. The swap is two renames: readers never see a partial table, and after a
+failure at any step the old or the new table is found under the name. It is not
+safe for concurrent writers of the same table.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dispatchlake import schemas
 
 DEFAULT_FORMAT = "parquet"
+RETIRED = ".__retired"
 
 # Stored names of the flattened status columns (the source kept the dots).
 STORED_STATUS_NAMES = {
@@ -43,6 +44,7 @@ def flat_status_names(stored: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, **options) -> DataFrame:
     """Scan a stored table."""
+    _settle(spark, path)
     return spark.read.options(**options).format(fmt).load(path)
 
 
@@ -78,6 +80,8 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    if not path.rstrip("/").endswith(RETIRED):
+        _settle(spark, path)
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -112,17 +116,28 @@ def _delete(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
+def _settle(spark: SparkSession, path: str) -> None:
+    """Finish a replacement that was stopped halfway: the old table takes its name back."""
+    retired = f"{path.rstrip('/')}{RETIRED}"
+    fs, jretired = _fs(spark, retired)
+    if fs.exists(jretired) and not fs.exists(_fs(spark, path)[1]):
+        _rename(spark, retired, path)
+
+
 def rewrite_table(spark: SparkSession, path: str, fn, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace the table at ``path`` by ``fn(current table)`` under the same name.
 
     ``fn`` is written to a staging folder first; then the old folder is moved
     aside, the staging folder takes its name, and the old files (which this
-    call moved) are deleted.
+    call moved) are deleted. If the job stops between the two moves, the next
+    :func:`read_table` or :func:`path_exists` puts the old table back.
     """
-    token = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.__staging-{token}"
-    retired = f"{path.rstrip('/')}.__retired-{token}"
+    _settle(spark, path)
+    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
+    retired = f"{path.rstrip('/')}{RETIRED}"
     write_table(fn(read_table(spark, path, fmt)), staging, fmt, "overwrite")
+    if path_exists(spark, retired):  # left by a run that stopped after its second move
+        _rename(spark, retired, f"{retired}-{uuid.uuid4().hex[:12]}")
     _rename(spark, path, retired)
     try:
         _rename(spark, staging, path)
@@ -133,12 +148,20 @@ def rewrite_table(spark: SparkSession, path: str, fn, fmt: str = DEFAULT_FORMAT)
 
 
 def write_sized(df: DataFrame, path: str, n_files: int = 4, fmt: str = DEFAULT_FORMAT) -> None:
-    """Write ``n_files`` evenly filled files (fewer only when there are fewer rows).
+    """Write ``n_files`` evenly filled files, or as many files as there are rows.
 
-    Round-robin repartitioning deals rows out evenly; partitions that receive
-    no rows write no file.
+    Rows are numbered over all partitions, from one count per partition, and dealt
+    out in turn.
     """
-    df.repartition(n_files).write.mode("overwrite").format(fmt).save(path)
+    rows = df.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id() % (1 << 33)})
+    counts = {r._part: r["count"] for r in rows.groupBy("_part").count().collect()}
+    starts, before = [], 0
+    for part in range(max(counts, default=0) + 1):
+        starts.append(F.lit(before))
+        before += counts.get(part, 0)
+    number = F.get(F.array(*starts), F.col("_part")) + F.col("_row")
+    dealt = rows.withColumn("_file", (number % n_files).cast("int")).repartitionById(n_files, "_file")
+    dealt.drop("_part", "_row", "_file").write.mode("overwrite").format(fmt).save(path)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = DEFAULT_FORMAT) -> None:
@@ -165,7 +188,8 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int, fmt: str =
     rows_before = read_table(spark, path, fmt).count()
     total = sum(size for _, size in before)
     n_files = max(1, min(len(before), math.ceil(total / max(1, target_bytes))))
-    rewrite_table(spark, path, lambda df: df.coalesce(n_files), fmt)
+    if n_files < len(before):
+        rewrite_table(spark, path, lambda df: df.coalesce(n_files), fmt)
     after = data_files(spark, path)
     rows_after = read_table(spark, path, fmt).count()
     return {

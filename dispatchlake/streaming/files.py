@@ -34,7 +34,8 @@ BATCH_COLUMN = "batch_id"
 
 
 def _file_options(reader, max_files: int | None):
-    reader = reader.option("recursiveFileLookup", "true")
+    # Files of any age count: by default those a week older than the newest are skipped.
+    reader = reader.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader

@@ -1,10 +1,11 @@
-"""The range-partitioned previous-row operator against the window form."""
+"""The previous-row operator against one window per key."""
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dispatchlake.operators.sequences import previous_in_order, previous_in_order_window
+from dispatchlake.operators.sequences import previous_in_order
 
 
 def _made_up_events(n, seed):
@@ -22,19 +23,15 @@ def _made_up_events(n, seed):
     return rows
 
 
-def test_previous_in_order_matches_window(spark):
+def _by_one_window(df):
+    by_key = Window.partitionBy("k").orderBy(*[F.col(c).asc_nulls_first() for c in ("t", "sid", "name")])
+    rows = df.withColumns({"prev_t": F.lag("t").over(by_key), "prev_name": F.lag("name").over(by_key), "n": F.row_number().over(by_key)})
+    return rows.where("n > 1").drop("n")
+
+
+def test_previous_row_equals_one_window_per_key(spark):
     df = spark.createDataFrame(_made_up_events(600, 7), "k string, t bigint, sid bigint, name string")
-    args = ("k", ["t", "sid", "name"], ["t", "name"])
-    fast = previous_in_order(df, *args, partitions=7)
-    slow = previous_in_order_window(df, *args)
-    cols = ["k", "t", "sid", "name", "prev_t", "prev_name"]
-    assert sorted(map(tuple, fast.select(cols).collect()), key=repr) == sorted(
-        map(tuple, slow.select(cols).collect()), key=repr
-    )
-
-
-def test_previous_in_order_hot_key_spans_partitions(spark):
-    df = spark.createDataFrame([("hot", i, 1, "x") for i in range(200)], "k string, t bigint, sid bigint, name string")
-    out = previous_in_order(df, "k", ["t", "sid", "name"], ["t"], partitions=8)
-    assert out.count() == 199
-    assert out.where(F.col("prev_t") != F.col("t") - 1).count() == 0
+    found = previous_in_order(df, "k", ["t", "sid", "name"], ["t", "name"], F.floor(F.col("t") / 5))
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, _by_one_window(df).collect()), key=repr)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan

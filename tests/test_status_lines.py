@@ -67,3 +67,16 @@ def test_feed_lines_partition(spark, data_dir):
     assert all(r.is_good == python_rule(r.value) for r in parsed)
     good = sum(r.is_good for r in parsed)
     assert 0 < good < len(parsed) == lines.count()
+
+
+def test_text_after_the_object_is_rejected(spark):
+    # Made-up lines: one value and nothing else makes a line good.
+    lines = ['{"status_id":3}', ' {"status_id":3} ', '{"status_id":3} xyz', '{"status_id":3}{"status_id":4}', '{"status_id":3},{"status_id":4}', '{"status_id":3}],[1', '[{"status_id":3}]', "3", ""]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "n int, value string")
+    assert {r.n for r in parse_lines(df).where("is_good").collect()} == {0, 1}
+
+
+def test_a_line_is_parsed_once_for_all_its_columns(spark):
+    df = spark.createDataFrame([("{}",)], "value string")
+    plan = parse_lines(df).where("is_good AND status_id > 1 AND eta_minutes > 1")._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("parseJson") <= 2
