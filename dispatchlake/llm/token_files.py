@@ -9,8 +9,8 @@ list of files, which Spark commits as a table. A lost executor therefore leaves
 most an unlisted file behind.
 
 Text is split where the tokenizer always splits it, before a space that follows a
-visible character, and each piece is encoded once by the tokenizers library and
-remembered (`REMEMBERED_PIECES` at most per worker).
+visible character, and each word is encoded once by the tokenizers library and
+remembered (`REMEMBERED_WORDS` at most per worker).
 
 Defined results: a null or empty text has the end id alone; documents without id
 come first; equal ids keep together in any order; other columns are ignored.
@@ -23,6 +23,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,7 +38,7 @@ from tokenizers import Tokenizer
 from dispatchlake import session
 from dispatchlake.llm.elias_fano import EliasFano, encode
 
-REMEMBERED_PIECES = 500_000
+REMEMBERED_WORDS = 1_200_000
 END_ID = 0
 _TAIL = "<4sBQQQQ"
 _MAGIC = b"IDS1"
@@ -52,36 +53,37 @@ class IdEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.pieces: dict[str, bytes] = {}
+        self.kind = "H" if self.dtype.itemsize == 2 else "I"
+        self.words: dict[str, bytes] = {}  # ids of each word with the space before it
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, without special tokens."""
-        pieces = text.split(" ")
-        # A space after white space belongs to that run, which only the slower split keeps whole.
-        pieces = [pieces[0], *[f" {p}" for p in pieces[1:]]] if _regular(text) else _SPLIT.split(text)
-        new = list(set(pieces).difference(self.pieces))
-        if len(self.pieces) + len(new) > REMEMBERED_PIECES:
-            self.pieces.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.pieces[piece] = np.array(found.ids, self.dtype).tobytes()
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        first, *words = text.split(" ")
+        new = set(words).difference(self.words)
+        if any(not word or word[-1].isspace() for word in new) or not first or first[-1].isspace():
+            # A space after white space belongs to that run, so this text is cut elsewhere.
+            return b"".join(self._packed(_SPLIT.split(text)))
+        if len(self.words) + len(new) > REMEMBERED_WORDS // 2:
+            # Words in use come back from the older half; the others are forgotten with it.
+            self.words, self.older, new = {}, self.words, set(words)
+        if new:
+            self.words.update((word, self.older[word]) for word in new.intersection(self.older))
+            new.difference_update(self.older)
+            self.words.update(zip(new, self._packed([f" {word}" for word in new]), strict=True))
+        return self._packed([first])[0] + b"".join(map(self.words.__getitem__, words))
+
+    def _packed(self, pieces: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array(self.kind, piece.ids).tobytes() for piece in found]
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> IdEncoder:
-    """One encoder per worker process, which keeps its pieces from task to task."""
+    """One encoder per worker process, which keeps its words from task to task."""
     return IdEncoder(tokenizer_json)
 
 
-def _regular(text: str) -> bool:
-    """Whether every space of a text follows a character that is not white space."""
-    return not text.startswith(" ") and not _SPACE_AFTER_SPACE.search(text)
-
-
-_SPACE_AFTER_SPACE = re.compile(r"\s ")
-
-
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID
 ) -> DataFrame:
