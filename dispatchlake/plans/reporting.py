@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dispatchlake.functions import clock
-from dispatchlake.operators import identity, landing, quality, reports
+from dispatchlake.operators import activity, identity, landing, quality, reports
 from dispatchlake.plans.layers import layers, read_feed
 from dispatchlake.sources.status_lines import rejected_lines
 
@@ -258,3 +258,19 @@ def file_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
         read_feed(spark, folder, "order_feed"),
         read_feed(spark, folder, "status_feed"),
     )
+
+
+def restaurant_load(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    return activity.restaurant_load(layers(spark, folder, now).silver_orders)
+
+
+def courier_daily_activity(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    return activity.courier_daily_activity(layers(spark, folder, now).silver_orders_resolved)
+
+
+def customer_retention(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    return activity.customer_retention(layers(spark, folder, now).silver_orders)
+
+
+def stage_dwell_sla(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    return activity.stage_dwell_sla(layers(spark, folder, now).silver_status)
