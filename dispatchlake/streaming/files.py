@@ -7,7 +7,7 @@ stopped run resumes where it stopped. Runs use ``availableNow`` triggers:
 process everything landed so far, in micro-batches, then stop.
 
 Exactly once. Micro-batch outputs are written by ``foreachBatch`` into a
-folder per batch id, replacing that folder: a batch that is replayed after a
+folder per query and batch, replacing that folder: a batch that is replayed after a
 failure rewrites its own folder instead of appending a second copy. Readers
 read the table folder and ignore the batch-id column.
 
@@ -20,6 +20,7 @@ provider.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,14 +73,19 @@ def read_batched(spark: SparkSession, path: str, empty: DataFrame | None = None)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
 
 
-def _batch_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]):
-    """foreachBatch function writing each output into its batch-id folder."""
+def _batch_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]], checkpoint: str):
+    """foreachBatch function writing each output into its batch's folder.
+
+    The folder is named by the query and the batch: batches of a new checkpoint count
+    from 0 again and must not replace those written before.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        query = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         batch = batch.persist()
         try:
             for path, transform in outputs.values():
-                transform(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+                transform(batch).write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={query}-{batch_id}")
         finally:
             batch.unpersist()
 
@@ -118,7 +124,7 @@ def stream_status_to_bronze(
         return batch.where(~F.col("is_good")).select("source_file", "value")
 
     writer = parsed.writeStream.foreachBatch(
-        _batch_writer({"bronze": (target, good), "quarantine": (quarantine, bad)})
+        _batch_writer({"bronze": (target, good), "quarantine": (quarantine, bad)}, checkpoint)
     )
     _run(writer, checkpoint)
     empty = feeds.bronze_status(
@@ -143,7 +149,7 @@ def stream_orders_to_bronze(
     def bronze(batch: DataFrame) -> DataFrame:
         return feeds.bronze_orders(batch, F.current_timestamp())
 
-    _run(records.writeStream.foreachBatch(_batch_writer({"bronze": (target, bronze)})), checkpoint)
+    _run(records.writeStream.foreachBatch(_batch_writer({"bronze": (target, bronze)}, checkpoint)), checkpoint)
     empty = bronze(spark.createDataFrame([], schemas.ORDER_RAW))
     return read_batched(spark, target, empty).select(*schemas.BRONZE_ORDER_COLUMNS)
 
@@ -162,7 +168,7 @@ def stream_orders_to_silver(
         now = F.current_timestamp()
         return silver.silver_orders(feeds.bronze_orders(batch, now), now)
 
-    _run(records.writeStream.foreachBatch(_batch_writer({"silver": (target, to_silver)})), checkpoint)
+    _run(records.writeStream.foreachBatch(_batch_writer({"silver": (target, to_silver)}, checkpoint)), checkpoint)
     empty = to_silver(spark.createDataFrame([], schemas.ORDER_RAW))
     return read_batched(spark, target, empty).select(*schemas.SILVER_ORDER_COLUMNS)
 

@@ -25,3 +25,14 @@ def test_a_file_of_any_age_arrives_once(spark, tmp_path):
         files.stream_orders_to_bronze(spark, str(landing), *places)
     rows = files.read_batched(spark, places[0]).select("order_id").collect()
     assert sorted(r.order_id for r in rows) == ["a", "b"]
+
+
+def test_a_new_checkpoint_keeps_what_was_written(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land(landing, "first.jsonl", "a")
+    files.stream_orders_to_bronze(spark, str(landing), str(tmp_path / "bronze"), str(tmp_path / "one"))
+    (tmp_path / "later").mkdir()
+    land(tmp_path / "later", "second.jsonl", "b")
+    rows = files.stream_orders_to_bronze(spark, str(tmp_path / "later"), str(tmp_path / "bronze"), str(tmp_path / "two"))
+    assert sorted(r.order_id for r in rows.select("order_id").collect()) == ["a", "b"]
