@@ -68,8 +68,8 @@ class IdEncoder:
             # Words in use come back from the older half; the others are forgotten with it.
             self.words, self.older, new = {}, self.words, set(words)
         if new:
-            self.words.update((word, self.older[word]) for word in new.intersection(self.older))
-            new.difference_update(self.older)
+            self.words.update((word, self.older[word]) for word in new if word in self.older)
+            new = new.difference(self.older)
             self.words.update(zip(new, self._packed([f" {word}" for word in new]), strict=True))
         return self._packed([first])[0] + b"".join(map(self.words.__getitem__, words))
 
