@@ -24,7 +24,7 @@ import struct
 import uuid
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -53,6 +53,9 @@ class IdEncoder:
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        # Ids whose text starts with a space, which byte-level vocabularies write as this letter.
+        self.spaced = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("Ġ")]] = True
         self.kind = "H" if self.dtype.itemsize == 2 else "I"
         self.words: dict[str, bytes] = {}  # ids of each word with the space before it
         self.older: dict[str, bytes] = {}
@@ -70,9 +73,21 @@ class IdEncoder:
         if new:
             self.words.update((word, self.older[word]) for word in new if word in self.older)
             new = new.difference(self.older)
-            self.words.update(zip(new, self._packed([f" {word}" for word in new]), strict=True))
+            self.words.update(self._spaced(list(new)))
         return self._packed([first])[0] + b"".join(map(self.words.__getitem__, words))
 
+    def _spaced(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Words with their ids after a space, all encoded as one text."""
+        if not words:
+            return ()
+        ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        starts = np.flatnonzero(self.spaced[ids])
+        if len(starts) != len(words):
+            return zip(words, self._packed([f" {word}" for word in words]), strict=True)
+        data, width = ids.tobytes(), self.dtype.itemsize
+        ends = [*(starts[1:] * width).tolist(), len(data)]
+        return zip(words, [data[a:b] for a, b in zip((starts * width).tolist(), ends, strict=True)], strict=True)
+
     def _packed(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array(self.kind, piece.ids).tobytes() for piece in found]
