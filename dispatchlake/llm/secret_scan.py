@@ -5,7 +5,8 @@ hexadecimal strings. Whatever is encoded in it is then unwrapped and searched
 again, layer by layer: percent and Unicode escapes over the whole layer, so that a
 secret may mix plain and escaped characters, and each base64 run on its own, with
 gzip and zlib data inflated. The work list ends when no layer unwraps to a text
-that was not seen before, so data that decodes to itself cannot loop.
+that was not seen before at its place, so data that decodes to itself cannot loop
+and a repeated run is opened wherever it stands.
 
 Every character of a layer knows the range of the original text it stands for, and
 a find is reported there, in code points. Finds of inner layers are named
@@ -167,15 +168,16 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
 def all_finds(text: str | None) -> list[dict]:
     """Secrets of a text and of all that is encoded in it, by start, then kind."""
     finds: dict[tuple[str, int, int], str] = {}
-    work, seen, outer = [Layer(text or "")], {text or ""}, True
+    work, seen, outer = [Layer(text or "")], {(text or "", 0, len(text or ""))}, True
     while work:
         layer = work.pop()
         for kind, start, end in plain_finds(layer.text):
             finds.setdefault((kind, *layer.origin(start, end)), kind if outer else f"decoded_{kind}")
         outer = False
         for inner in unwrapped(layer):
-            if inner.text not in seen:
-                seen.add(inner.text)
+            place = (inner.text, *inner.origin(0, len(inner.text)))
+            if place not in seen:
+                seen.add(place)
                 work.append(inner)
     order = sorted(finds, key=lambda f: (f[1], finds[f] != f[0], KINDS.index(f[0]), f[2]))
     return [{"kind": finds[f], "start": f[1], "end": f[2]} for f in order]

@@ -36,6 +36,13 @@ def test_packed_data_is_opened_layer_by_layer():
     assert [(f["kind"], f["start"], f["end"]) for f in all_finds(f"ab {packed}")] == [("decoded_assign", 3, 3 + len(packed))]
 
 
+def test_a_repeated_run_is_reported_at_every_place():
+    text = f"first: {CODED}\nsecond: {CODED}\n"
+    run = CODED.rstrip("=")
+    starts = [text.index(run), text.rindex(run)]
+    assert [(f["kind"], f["start"], f["end"]) for f in all_finds(text)] == [("decoded_assign", s, s + len(run)) for s in starts]
+
+
 def test_column(spark):
     rows = [*odd_texts(), (40, PLAIN), (41, PLAIN)]
     found = {r.doc_id: r.hits for r in documents(spark, rows).withColumn("hits", find_secrets("text")).collect()}
