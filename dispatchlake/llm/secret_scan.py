@@ -4,7 +4,9 @@ A text is searched for assigned passwords and tokens, cloud access keys and long
 hexadecimal strings. Whatever is encoded in it is then unwrapped and searched
 again, layer by layer: percent and Unicode escapes over the whole layer, so that a
 secret may mix plain and escaped characters, and each base64 run on its own, with
-gzip and zlib data inflated. The work list ends when no layer unwraps to a text
+gzip and zlib data inflated. Lines of wrapped base64 are joined first. Data need not be
+text: bytes outside UTF-8 stand for one character each, and wide characters (UTF-16,
+UTF-32) are read without their null bytes. The work list ends when no layer unwraps to a text
 that was not seen before at its place, so data that decodes to itself cannot loop
 and a repeated run is opened wherever it stands.
 
@@ -44,8 +46,13 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{16,}={0,2}")
 _STANDARD = str.maketrans("-_", "+/")
+#: A further line of wrapped base64, after a line break or its escape; no word of a sentence.
+NEXT_LINE = re.compile(r"[ \t]*(?:\r?\n|(?:\\r)?\\n)[ \t]*([A-Za-z0-9+/_-]++={0,2})(?![ \t]*[\w.,:=])")
+#: Wrapped text has lines of at least this length by custom; shorter ones may also be separate values.
+WRAPPED_CHARS = 60
+WIDE = re.compile(r"(?:[^\0]\0){4,}|(?:[^\0]\0{3}){4,}")
 
 FINDS_TYPE = "array<struct<kind:string, start:int, end:int>>"
 _ARROW_FINDS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -117,6 +124,11 @@ def _escaped_char(match: re.Match) -> list[tuple[str, int, int]]:
     return [(char, 0, len(match[0]))]
 
 
+def _narrow_chars(match: re.Match) -> list[tuple[str, int, int]]:
+    width = 4 if match[0][2] == "\0" else 2
+    return [(match[0][at], at, at + width) for at in range(0, len(match[0]), width)]
+
+
 def _inflated(data: bytes) -> bytes | None:
     if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
         return None
@@ -128,28 +140,47 @@ def _inflated(data: bytes) -> bytes | None:
     return None if inflater.unconsumed_tail else out
 
 
+def _runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Base64 runs with the places of their characters; the lines of a wrapped one are joined."""
+    joined = 0
+    for match in BASE64.finditer(text):
+        if match.start() < joined:
+            continue
+        lines, width = [match.span()], len(match[0])
+        while width % 4 == 0 and lines[-1][1] - lines[-1][0] == width and text[lines[-1][1] - 1] != "=":
+            line = NEXT_LINE.match(text, lines[-1][1])
+            if not line or len(line[1]) > width:
+                break
+            lines.append(line.span(1))
+        if len(lines) > 1:
+            joined = lines[-1][1]
+            yield "".join(text[a:b] for a, b in lines), np.concatenate([np.arange(a, b) for a, b in lines])
+        if len(lines) == 1 or width < WRAPPED_CHARS:
+            for start, end in lines:
+                yield text[start:end], np.arange(start, end)
+
+
 def _unpacked(layer: Layer) -> Iterator[Layer]:
     """The texts inside the base64 runs of a layer."""
-    for match in BASE64.finditer(layer.text):
-        run = match[0].rstrip("=").translate(_STANDARD)
+    for run, places in _runs(layer.text):
+        run = run.rstrip("=").translate(_STANDARD)
         if len(run) % 4 == 1:
             continue
         data, inflated = base64.b64decode(run + "=" * (-len(run) % 4)), False
         while (more := _inflated(data)) is not None and more != data:
             data, inflated = more, True
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or not all(c.isprintable() or c.isspace() for c in text):
+        text = data.decode("utf-8", "surrogateescape")
+        if not text:
             continue
         if inflated:  # any character may depend on any part of the data
-            start, end = layer.origin(*match.span())
-            yield Layer(text, np.full(len(text), start), np.full(len(text), end))
+            start, end = layer.origin(int(places[0]), int(places[-1]) + 1)
+            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
             continue
-        stops = np.cumsum([len(c.encode()) for c in text])
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        escaped = (points >= 0xDC80) & (points < 0xDD00)
+        stops = np.cumsum(np.where(escaped, 1, 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)))
         begins = np.concatenate(([0], stops[:-1]))
-        first, last = match.start() + begins * 8 // 6, match.start() + -(-stops * 8 // 6) - 1
+        first, last = places[begins * 8 // 6], places[-(-stops * 8 // 6) - 1]
         if layer.starts is None:
             yield Layer(text, first, last + 1)
         else:
@@ -162,6 +193,8 @@ def unwrapped(layer: Layer) -> Iterator[Layer]:
         yield inner
     if ("\\" in layer.text or "&#" in layer.text) and (inner := _replaced(layer, ESCAPE, _escaped_char)):
         yield inner
+    if "\0" in layer.text and (inner := _replaced(layer, WIDE, _narrow_chars)):
+        yield inner
     yield from _unpacked(layer)
 
 

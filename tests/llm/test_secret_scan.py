@@ -1,5 +1,6 @@
 import base64
 import gzip
+import random
 import urllib.parse
 
 import pytest
@@ -43,6 +44,42 @@ def test_a_repeated_run_is_reported_at_every_place():
     assert [(f["kind"], f["start"], f["end"]) for f in all_finds(text)] == [("decoded_assign", s, s + len(run)) for s in starts]
 
 
+@pytest.mark.parametrize(
+    "data",
+    [
+        b"\xef\xbb\xbf" + PLAIN.encode(),
+        b"\xff\x00\x01 " + PLAIN.encode() + b"\x00\x00\x00",
+        "größe ".encode("latin-1") + PLAIN.encode(),
+        f"Я {PLAIN} ".encode("utf-16"),
+        f"Я {PLAIN} ".encode("utf-16-be"),
+        PLAIN.encode("utf-32"),
+    ],
+)
+def test_coded_data_need_not_be_clean_text(data):
+    # Data with made-up binary parts around the invented credential.
+    for packed in (data, gzip.compress(data)):
+        text = f"x {base64.b64encode(packed).decode()} y"
+        assert [f["kind"] for f in all_finds(text)] == ["decoded_assign"]
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", "\n    ", "\\n"])
+def test_wrapped_base64_is_joined(line_break):
+    rng = random.Random(3)
+    noise = " ".join(str(rng.random()) for _ in range(20))
+    for data in (gzip.compress(f"{noise} {PLAIN}".encode()), f"{'long ago ' * 5}{PLAIN} {noise}".encode()):
+        coded = base64.b64encode(data).decode()
+        text = f"key:{line_break}{line_break.join(coded[i : i + 76] for i in range(0, len(coded), 76))}\nend of it"
+        (find,) = all_finds(text)
+        assert find["kind"] == "decoded_assign"
+        assert line_break in text[find["start"] : find["end"]]
+
+
+def test_separate_runs_on_lines_of_their_own_are_each_reported():
+    run = base64.b64encode(b"secret=hunter2222 ").decode()
+    finds = {(f["start"], f["end"]) for f in all_finds(f"{run}\n{run}")}
+    assert len(finds) == 2
+
+
 def test_column(spark):
     rows = [*odd_texts(), (40, PLAIN), (41, PLAIN)]
     found = {r.doc_id: r.hits for r in documents(spark, rows).withColumn("hits", find_secrets("text")).collect()}
