@@ -13,6 +13,9 @@ are examples of content, those inside ``nav``, ``footer`` and the like of boiler
 their features are counted in a table of fixed length. What these elements mean is
 added to the odds. Where a corpus has none, the coefficients stay at `PRIOR`.
 
+Names like ``has-sidebar`` on an element around the whole article describe the page's
+layout. They say nothing about the text inside and do not count.
+
 Defined results: a null, empty or textless page has an empty text. Broken markup is
 read as far as its tags go; other columns pass through.
 """
@@ -74,13 +77,15 @@ class Block:
 
     text: str
     linked: int
-    path: tuple[tuple[int, str, int], ...]  # number, element, meaning: 1 content, -1 boilerplate, 0 neither
+    #: Number, element and meaning of each: 1 content, -1 boilerplate; by name 2 and -2; -3 hidden; 0 nothing.
+    path: tuple[tuple[int, str, int], ...]
 
 
 def _meaning(tag: str, attributes: str, inside: int) -> tuple[int, int]:
-    """What an element says about its text, and what its names do."""
+    """What an element says about its text, and what its attributes do."""
     names = {w for m in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if "=" in attributes else set()
-    named = -1 if names & BOILERPLATE_NAMES or _HIDDEN.search(attributes) else 1 if names & CONTENT_NAMES else 0
+    against = names & BOILERPLATE_NAMES and tag not in ("html", "body")
+    named = -3 if _HIDDEN.search(attributes) else -2 if against else 2 if names & CONTENT_NAMES else 0
     if tag in BOILERPLATE_ELEMENTS or (tag == "header" and inside != 1):
         return -1, named
     return (1 if tag in CONTENT_ELEMENTS else 0), named
@@ -130,9 +135,27 @@ def split_blocks(page: str) -> list[Block]:
             number += 1
             inside = next((s for _, _, s in reversed(stack) if s in (1, -1)), 0)
             says, named = _meaning(tag, attributes, inside)
-            stack.append((number, tag, says or 2 * named))
+            stack.append((number, tag, says or named))
     parts.append(page[at:])
     close()
+    return _without_layout_names(blocks)
+
+
+def _without_layout_names(blocks: list[Block]) -> list[Block]:
+    """The blocks, with no boilerplate names on elements that hold the page's longest article."""
+    sizes: dict[tuple[tuple[int, str, int], ...], int] = {}
+    for block in blocks:
+        marks = [at for at, (_, tag, _) in enumerate(block.path) if tag in CONTENT_ELEMENTS]
+        if marks:
+            # Articles inside an article, such as comments, belong to it; an article inside main stands for itself.
+            owner = next((at for at in marks if block.path[at][1] == "article"), marks[-1])
+            if all(meaning >= 0 for _, _, meaning in block.path[owner + 1 :]):
+                around = block.path[: owner + 1]
+                sizes[around] = sizes.get(around, 0) + len(block.text)
+    layout = {number for number, _, meaning in max(sizes, key=sizes.get) if meaning == -2} if sizes else set()
+    if layout:
+        for block in blocks:
+            block.path = tuple((n, tag, 0 if n in layout else meaning) for n, tag, meaning in block.path)
     return blocks
 
 
@@ -145,7 +168,7 @@ def _bin(block: Block) -> int:
     tag = block.path[-1][1] if block.path else ""
     kind = 1 if re.fullmatch("h[1-6]", tag) else 2 if tag in ("li", "ul", "ol", "dd", "dt") else 3 if tag in ("td", "th", "tr") else 0
     names = {s for _, _, s in block.path}
-    named = 2 if -2 in names else 1 if 2 in names else 0
+    named = 2 if min(names, default=0) < -1 else 1 if 2 in names else 0
     return (((length * LINKS + links) * STOPS + stops) * KINDS + kind) * NAMED + named
 
 
@@ -244,7 +267,7 @@ def extract_text(page: str | None, odds: np.ndarray) -> str:
         return ""
     values, edges, latest = [], [], {}
     for number, block in enumerate(blocks):
-        named = -ELEMENT_ODDS if any(s == -2 for _, _, s in block.path) else 0.0
+        named = -ELEMENT_ODDS if any(s < -1 for _, _, s in block.path) else 0.0
         values.append(float(odds[_bin(block)]) + ELEMENT_ODDS * _element_meaning(block) + named * (1 + (_element_meaning(block) == 1)))
         parent = block.path[-2][0] if len(block.path) > 1 else 0
         for other in {number - 1, latest.get(parent, number - 1)}:

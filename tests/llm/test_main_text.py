@@ -1,7 +1,10 @@
 import itertools
 import random
 
-from dispatchlake.llm.main_text import content_side, extract_main_text
+import numpy as np
+import pytest
+
+from dispatchlake.llm.main_text import BINS, block_odds, content_side, extract_main_text, extract_text
 
 SENTENCE = "A long sentence of the article, with commas and a full stop. It goes on so that it counts."
 PAGE = f"""<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href=/a>Home</a></nav>
@@ -19,6 +22,22 @@ def test_article_without_its_surroundings(spark):
     assert extract_main_text(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [
+        ('<html class="no-search"><body class="has-sidebar">', ""),
+        ('<body><div class="header-fixed">', "</div>"),
+        ('<body><main><div id="with-comments">', "</div></main>"),
+    ],
+)
+def test_names_around_the_article_describe_the_layout(before, after):
+    odds = block_odds(np.zeros(2 * BINS, np.int64))
+    article = f"<article><h1>Head</h1><p>{SENTENCE}</p><div class=promo><p>{SENTENCE}</p></div></article>"
+    comments = f"<section id=comments><article><p>{SENTENCE}</p></article></section>"
+    assert extract_text(f"{before}{article}{comments}{after}", odds) == f"Head {SENTENCE}"
+    assert extract_text(f"{before}<div hidden>{article}</div>{after}", odds) == ""
+
+
 def test_cut_is_the_cheapest_of_all():
     rng = random.Random(2)
     for _ in range(60):
