@@ -38,7 +38,7 @@ from dispatchlake.llm.count_tables import gather_counts
 from dispatchlake.llm.logistic import fit_logistic
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|iframe|title|object|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|iframe|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -46,9 +46,14 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _HIDDEN = re.compile(r"""\s(?:hidden(?=[\s/=]|$)|aria-hidden\s*=\s*["']?true)|display\s*:\s*none""", re.IGNORECASE)
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub"
-    " sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark object param q rp rt ruby s samp small span strike"
+    " strong sub sup time tt u var wbr"
+    # Formulas.
+    " annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot"
+    " mrow ms msqrt mstyle msub msubsup msup mtable mtext mtr munder munderover none semantics".split()
 )
+#: Elements that part words, but no blocks.
+SPACES = frozenset(["br", "mspace", "mtd"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_ELEMENTS = frozenset(["article", "main"])
 BOILERPLATE_ELEMENTS = frozenset("aside dialog footer form head menu nav".split())
@@ -119,7 +124,7 @@ def split_blocks(page: str) -> list[Block]:
             if tag == "a":
                 links = 0 if ending else 1
             continue
-        if tag == "br":
+        if tag in SPACES:
             parts.append(" ")
             continue
         close()

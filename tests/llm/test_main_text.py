@@ -38,6 +38,15 @@ def test_names_around_the_article_describe_the_layout(before, after):
     assert extract_text(f"{before}<div hidden>{article}</div>{after}", odds) == ""
 
 
+def test_formulas_and_fallback_texts_belong_to_the_article():
+    odds = block_odds(np.zeros(2 * BINS, np.int64))
+    formula = "<math><mrow><mi>E</mi><mo>=</mo><mi>m</mi><msup><mi>c</mi><mn>2</mn></msup></mrow></math>"
+    matrix = "<math><mtable><mtr><mtd><mn>1</mn></mtd><mtd><mn>0</mn></mtd></mtr></mtable></math>"
+    film = '<object data="film.mp4"><param name="a" value="b">a film of it</object>'
+    page = f"<article><p>We know {formula}, then {matrix} and {film}. {SENTENCE}</p></article>"
+    assert extract_text(page, odds) == f"We know E=mc2, then 1 0 and a film of it. {SENTENCE}"
+
+
 def test_cut_is_the_cheapest_of_all():
     rng = random.Random(2)
     for _ in range(60):
