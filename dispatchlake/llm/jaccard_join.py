@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -185,11 +186,11 @@ def _met(order: int, frequent: bool, pairs: np.ndarray) -> pa.RecordBatch:
 
 def tied_documents(met: DataFrame) -> DataFrame:
     """(id, g0, g1, ...): the group of documents tied by frequent shingles, under each order."""
-    src, dst = (F.col(c) * ORDERS + F.col("tie") for c in ("src", "dst"))
-    tied = connected_components(met.where("frequent").select(src.alias("src"), dst.alias("dst")))
-    order = F.pmod("node", F.lit(ORDERS))
-    groups = [F.max(F.when(order == k, F.col("component"))).alias(f"g{k}") for k in range(ORDERS)]
-    return tied.groupBy(F.floor(F.col("node") / ORDERS).alias("id")).agg(*groups)
+    # Ids may take all 64 bits, which leaves none for the order.
+    ties = [met.where(F.col("frequent") & (F.col("tie") == k)) for k in range(ORDERS)]
+    tied = [connected_components(links).withColumn("tie", F.lit(k)) for k, links in enumerate(ties)]
+    groups = [F.max(F.when(F.col("tie") == k, F.col("component"))).alias(f"g{k}") for k in range(ORDERS)]
+    return reduce(DataFrame.union, tied).groupBy(F.col("node").alias("id")).agg(*groups)
 
 
 def candidate_groups(tied: DataFrame) -> DataFrame:

@@ -48,6 +48,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, monkeypatch, few):
     assert found == expected(rows)
 
 
+def test_large_groups_with_ids_of_all_64_bits(spark):
+    words = [f"w{n}" for n in range(60)]
+    texts = [" ".join([*words, f"end{number}"]) for number in range(140)]
+    ids = [(1 << 60) + 77 * n + 1 for n in range(70)] + [(1 << 63) - 1 - 77 * n for n in range(70)]
+    found = similar_documents(documents(spark, list(zip(ids, texts, strict=True)))).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict.fromkeys(ids, ids[0])
+
+
 def test_odd_rows(spark):
     rows = [*odd_texts(), (None, "one"), (4, "one")]
     found = similar_documents(documents(spark, rows)).collect()
