@@ -7,8 +7,9 @@ from the corpus. If a word stands ``n`` times in all texts and ``c`` times withi
 `WINDOW_CHARS` of one protected value, then someone who reads the word is
 ``-log2(c / n)`` bits short of knowing the value. Words at or below
 `DISCLOSURE_BITS`, seen in at least `LEAST_WINDOWS` different surroundings, are marked
-wherever they stand. Values whose surroundings mostly repeat the same words come from
-copies of one passage and say nothing about words.
+wherever they stand. Surroundings are told apart by a wider stretch of text, without the
+words that most surroundings of the value share: a signature stands below different mails
+and counts for each, while copies of one passage have little else and count once.
 
 Everything is built from DataFrame functions. Patterns take time in proportion to the
 text: a run of characters is entered only at its start and never given back.
@@ -28,7 +29,9 @@ from dispatchlake.llm.joins import likely_rows, with_few
 WINDOW_CHARS = 48
 DISCLOSURE_BITS = 1.0
 LEAST_WINDOWS = 3
-MOST_COMMON_WORDS = 3
+#: Text on either side that tells surroundings apart, and the least share of words of their own.
+WIDER_CHARS = 4 * WINDOW_CHARS
+OWN_SHARE = 1 / 3
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
@@ -40,7 +43,7 @@ PATTERNS = {
 #: A sign without which a text has no match, so that most texts are not searched.
 SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 REPLACEMENTS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[NAME]"}
-TERM = r"\p{L}{4,}"
+TERM = r"\p{L}{2,}"
 
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,value:string>>"
 
@@ -107,34 +110,48 @@ def _passing(spans: Column, kind: str) -> Column:
     return F.filter(spans, lambda span: CHECKS[kind](span["value"]))
 
 
+def _terms_around(text: Column, chars: int) -> Column:
+    """Distinct whole words within some characters of the mention ``m``, in order."""
+    first, last = F.col("m.start"), F.col("m.end")
+    # One character more shows whether the outermost word is cut.
+    before = F.substring(text, F.greatest(F.lit(1), first - chars), F.least(first, F.lit(chars + 1)))
+    before = F.when(first > chars, F.regexp_replace(before, r"^\p{L}+", "")).otherwise(before)
+    after = F.substring(text, last + 1, F.lit(chars + 1))
+    after = F.when(F.length(after) > chars, F.regexp_replace(after, r"(?<!\p{L})\p{L}+$", "")).otherwise(after)
+    around = F.concat_ws(" ", before, after)
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(TERM), F.lit(0))))
+
+
 def telling_words(docs: DataFrame, text: str) -> DataFrame:
     """Distinct words (term) that disclose a protected value, by the corpus."""
     t = F.col(text)
     mention = F.explode(base_spans(t)).alias("m")
-    around = F.concat_ws(
-        " ",
-        F.substring(t, F.greatest(F.lit(1), F.col("m.start") + 1 - WINDOW_CHARS), F.least(F.col("m.start"), F.lit(WINDOW_CHARS))),
-        F.substring(t, F.col("m.end") + 1, F.lit(WINDOW_CHARS)),
-    )
     windows = (
         docs.select(t, mention)
-        .select(F.lower("m.value").alias("value"), F.array_sort(F.array_distinct(F.regexp_extract_all(F.lower(around), F.lit(TERM), F.lit(0)))).alias("terms"))
-        .groupBy("value", "terms")
+        .select(F.lower("m.value").alias("value"), _terms_around(t, WINDOW_CHARS).alias("terms"), _terms_around(t, WIDER_CHARS).alias("wider"))
+        .groupBy("value", "terms", "wider")
         .agg(F.count(F.lit(1)).alias("mentions"))
-    )
-    near = (
-        windows.select("value", F.explode("terms").alias("term"), "mentions")
-        .groupBy("value", "term")
-        .agg(F.sum("mentions").alias("near"), F.count(F.lit(1)).alias("windows"))
+        .checkpoint()
     )
     totals = windows.groupBy("value").agg(F.count(F.lit(1)).alias("all_windows"))
-    varied = (
-        near.join(totals, "value")
+    shared = (
+        windows.select("value", F.explode("wider").alias("term"))
+        .groupBy("value", "term")
+        .agg(F.count(F.lit(1)).alias("windows"))
+        .join(totals, "value")
+        .where(F.col("windows") > F.col("all_windows") / 2)
         .groupBy("value")
-        .agg(F.count_if(F.col("windows") > F.col("all_windows") / 2).alias("common"))
-        .where(F.col("common") <= MOST_COMMON_WORDS)
+        .agg(F.collect_list("term").alias("shared"))
+    )
+    own = F.array_except("wider", F.coalesce("shared", F.array().cast("array<string>")))
+    place = F.xxhash64(F.when(F.size(own) >= OWN_SHARE * F.size("wider"), own))
+    near = (
+        windows.join(shared, "value", "left")
+        .select("value", F.explode("terms").alias("term"), "mentions", place.alias("place"))
+        .groupBy("value", "term")
+        .agg(F.sum("mentions").alias("near"), F.count_distinct("place").alias("places"))
     )
-    likely = near.where(F.col("windows") >= LEAST_WINDOWS).join(varied, "value", "left_semi")
+    likely = near.where(F.col("places") >= LEAST_WINDOWS)
     likely = likely.groupBy("term").agg(F.max("near").alias("near")).checkpoint()
     counted = _words(docs, text).transform(lambda words: likely_rows(words, likely, "term")).groupBy("term").count()
     bits = -F.log2(F.col("near") / F.col("count"))

@@ -46,6 +46,16 @@ def test_a_name_that_gives_an_address_away_is_hidden(spark):
     assert texts[0].startswith("meeting tomorrow about budget [NAME] [EMAIL] ")
 
 
+def test_a_signature_gives_its_address_away(spark):
+    # An invented person with a short name, whose signature fills the nearest surroundings.
+    mails = ["the budget meeting moved to tomorrow morning", "please answer my overdue invoice", "holiday photos have arrived yesterday", "our kitchen repair finally finished"]
+    rows = [(i, f"{text}\nKim Oberhauser, Quandel Works, Niederbrunn, ko@mail.example") for i, text in enumerate(mails)]
+    rows += [(10, "ask Kim Oberhauser about it")]
+    found = find_private_data(documents(spark, rows), into="spans")
+    texts = {r.doc_id: r.t for r in found.select("doc_id", sanitised(found["text"], found["spans"]).alias("t")).collect()}
+    assert texts[10] == "ask [NAME] [NAME] about it"
+
+
 def test_copies_of_one_passage_say_nothing_about_its_words(spark):
     rows = [(i, f"some long passage around joe@mail.example stands copied number{'x' * i}") for i in range(8)]
     assert all(s.kind != "term" for r in find_private_data(documents(spark, rows), into="s").collect() for s in r.s)
