@@ -35,13 +35,17 @@ class _Powers:
             cls.up, cls.down = _powers(_BASE, size), _powers(_INVERSE, size)
 
 
+def range_hash(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any ranges of random values, given their starts and ends."""
+    _Powers.reach(len(values) + 1)
+    down, sums = _Powers.down, np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _Powers.up[: len(values)], out=sums[1:])
+    return lambda starts, ends: (sums[ends] - sums[starts]) * down[starts]
+
+
 def running_hash(data: bytes) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A function that hashes any ranges of the data, given their starts and ends."""
-    values = np.frombuffer(data, np.uint8)
-    _Powers.reach(len(data) + 1)
-    down, sums = _Powers.down, np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_COEFFICIENTS[values] * _Powers.up[: len(data)], out=sums[1:])
-    return lambda starts, ends: (sums[ends] - sums[starts]) * down[starts]
+    return range_hash(_COEFFICIENTS[np.frombuffer(data, np.uint8)])
 
 
 def mixed(hashes: np.ndarray) -> np.ndarray:
@@ -49,6 +53,17 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))) * _MIX
 
 
+def least_of(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values; empty if there are fewer."""
+    if len(values) < width:
+        return values[:0]
+    done = 1
+    while 2 * done <= width:
+        values = np.minimum(values[:-done], values[done:])
+        done *= 2
+    return np.minimum(values[: len(values) - width + done], values[width - done :]) if width > done else values
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of all runs of ``words`` words, lower-cased in ASCII.
 
