@@ -9,7 +9,8 @@ original bytes.
 
 In a model whose pieces hold the word mark only at their start, and which does
 not rewrite text, no piece crosses the start of a word. Words are then encoded
-once and remembered (`REMEMBERED_WORDS` at most per worker), with equal results.
+once and remembered, with equal results: within `REMEMBERED_BYTES` in each worker, and
+only as long as it works for the same query.
 
 Defined results: a null or empty text has no pieces and decodes to an empty text.
 """
@@ -20,15 +21,15 @@ import hashlib
 import os
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 48 << 20
 WORD_MARK = "▁"
 _MARK = WORD_MARK.encode()
 _WORD_START = re.compile("(?<=[^ ]) ")
@@ -104,9 +105,14 @@ class PieceCodec:
             not self.map.units and self.prefixed and not self.squeezes and rules.escape_whitespaces and any(single)
             and WORD_MARK in names and not any(re.search(f"[^{WORD_MARK}]{WORD_MARK}", n) for n in names)
         )
+        self.model = model
         self.words: dict[str, bytes] = {}
+        self.held = 0
         self.lone_mark = [self.processor.piece_to_id(WORD_MARK)]
 
+    def __reduce__(self) -> tuple:
+        return PieceCodec, (self.model,)
+
     def encode(self, text: str) -> np.ndarray:
         """The library's ids of a text."""
         if not self.by_word or not text or WORD_MARK in text:
@@ -115,9 +121,10 @@ class PieceCodec:
         if "" in words:
             words = _WORD_START.split(text)
         new = list(set(words).difference(self.words))
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
+        if self.held > REMEMBERED_BYTES:
+            self.words, self.held = {}, 0
             new = list(set(words))
+        self.held += 250 * len(new) + 6 * sum(map(len, new))
         for word, ids in zip(new, self.processor.encode(new, num_threads=1), strict=True):
             # An empty last word stands for the space that ends the text.
             self.words[word] = array("i", ids if word else self.lone_mark).tobytes()
@@ -143,38 +150,40 @@ class PieceCodec:
         return self.processor.decode(ids)
 
 
-@lru_cache(maxsize=2)
-def _codec(model: bytes) -> PieceCodec:
-    return PieceCodec(model)
+def _shared_codec(model_file: str) -> Broadcast[PieceCodec]:
+    """A codec that every worker builds once, and drops with its words when it turns to another query."""
+    with open(model_file, "rb") as file:
+        return SparkSession.active().sparkContext.broadcast(PieceCodec(file.read()))
 
 
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Ids of a text column with the original byte span of every piece."""
-    with open(model_file, "rb") as file:
-        model = file.read()
+    shared = _shared_codec(model_file)
 
     @F.arrow_udf(PIECES_TYPE)
     def encode(texts: pa.Array) -> pa.Array:
-        codec, found = _codec(model), []
+        # All columns grow in place, as the spans of a batch take several times its text.
+        codec, offsets, columns = shared.value, [0], (bytearray(), bytearray(), bytearray())
         for value in texts:
             text = value.as_py() or ""
             ids = codec.encode(text)
-            found.append((ids, *codec.spans(text, ids)))
-        offsets = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
-        columns = [np.concatenate([np.empty(0, np.int32), *part]).astype(np.int32) for part in zip(*found, strict=True)] or [np.empty(0, np.int32)] * 3
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, column) for column in columns], ["ids", "starts", "ends"])
+            offsets.append(offsets[-1] + len(ids))
+            for column, numbers in zip(columns, (ids, *codec.spans(text, ids)), strict=True):
+                column += numbers.astype(np.int32).tobytes()
+        numbers = [pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(column)]) for column in columns]
+        lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), column) for column in numbers]
+        return pa.StructArray.from_arrays(lists, ["ids", "starts", "ends"])
 
     return encode(text)
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text of a column of id arrays; null gives an empty text."""
-    with open(model_file, "rb") as file:
-        model = file.read()
+    shared = _shared_codec(model_file)
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        return pa.array([_codec(model).decode(ids or []) for ids in arrays.to_pylist()], pa.string())
+        return pa.array([shared.value.decode(ids or []) for ids in arrays.to_pylist()], pa.string())
 
     return decode(ids)
 
@@ -185,12 +194,11 @@ def digest_pieces(text: Column, model_file: str) -> Column:
     ``n_bytes`` is where the last piece ends in the original text: its whole length
     if the pieces cover the text.
     """
-    with open(model_file, "rb") as file:
-        model = file.read()
+    shared = _shared_codec(model_file)
 
     @F.arrow_udf(DIGEST_TYPE)
     def digest(texts: pa.Array) -> pa.Array:
-        codec, rows = _codec(model), []
+        codec, rows = shared.value, []
         decimal = [str(i) for i in range(len(codec.lengths))]
         for text in texts:
             text = text.as_py() or ""

@@ -39,8 +39,9 @@ TRAINING_DOCUMENTS = 12_000
 PREFIXES = (3, 4, 5, 6, 7, 24)
 FEATURES = 1 << 21
 CONFIDENCE = 2.0
-REMEMBERED_WORDS = 500_000
-COUNTED_CHARS = 1 << 21
+#: Words are remembered until they take about this many bytes in a worker.
+REMEMBERED_BYTES = 48 << 20
+COUNTED_CHARS = 1 << 19
 
 CODES = 64
 #: Signs that stand for letters.
@@ -55,6 +56,9 @@ _REPEATED = re.compile(r"(.)\1\1")
 # Punctuation around a word; a single sign that may be a letter stays.
 _EDGES = re.compile(r"^(?:[\W_]{2,}|[^\w@$!|(€£])|(?:[\W_]{2,}|[^\w@$|€£])$")
 
+# Stands for all words that say nothing about toxicity.
+_PLAIN = ("", 0.0)
+
 SCORE_TYPE = "struct<score:double, predicted:int, words:array<string>>"
 _ARROW_SCORE = pa.struct([("score", pa.float64()), ("predicted", pa.int32()), ("words", pa.list_(pa.string()))])
 
@@ -136,23 +140,26 @@ class Reader:
     costs: np.ndarray
     weights: np.ndarray | None = None
     known: dict[str, tuple[str, float]] = field(default_factory=dict)
+    held: int = 0
 
     def __getstate__(self) -> dict:
-        return {"costs": self.costs, "weights": self.weights, "known": {}}
+        return {"costs": self.costs, "weights": self.weights, "known": {}, "held": 0}
 
     def _learn(self, token: str) -> None:
         word = _EDGES.sub("", token).lower() if not token.isalpha() else token.lower()
         if any(c.isalpha() for c in word) and (not word.isalpha() or _REPEATED.search(word)):
             word = restore(word, self.costs)
-        self.known[token] = word, self._weight(word)
+        weight = self._weight(word)
+        self.known[token] = (word, weight) if weight or self.weights is None else _PLAIN
+        self.held += 200 + 2 * len(token)
 
     def _weight(self, word: str) -> float:
         return float(self.weights[prefix_features(word)].max()) if self.weights is not None and word else 0.0
 
     def words(self, text: str | None) -> list[tuple[str, float]]:
         tokens = (text or "").split()
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        if self.held > REMEMBERED_BYTES:
+            self.known, self.held = {}, 0
         for token in set(tokens).difference(self.known):
             self._learn(token)
         return list(map(self.known.__getitem__, tokens)) + self._spelled_out(tokens)
