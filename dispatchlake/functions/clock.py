@@ -10,12 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 TimeLike = str | dt.datetime | Column | None
 
 
+def run_time(spark: SparkSession) -> str:
+    """The present moment, fixed for all steps of a run.
+
+    As text of the session's zone, since a Python time would pass through this machine's.
+    """
+    return spark.range(1).select(F.current_timestamp().cast("string")).first()[0]
+
+
 def as_timestamp(value: TimeLike) -> Column:
     """A timestamp column for a clock parameter; text is read as UTC wall-clock."""
     if value is None:

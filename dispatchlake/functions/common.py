@@ -39,6 +39,11 @@ def parse_timestamp(col: Column) -> Column:
     return F.when(col.rlike(TIMESTAMP_SHAPE), F.try_to_timestamp(col))
 
 
+def emission_time(col: Column) -> Column:
+    """When a record was emitted: ``yyyy-MM-dd HH:mm:ss.SSS``; other forms give NULL."""
+    return F.try_to_timestamp(col, F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+
+
 def epoch_ms_to_timestamp(col: Column) -> Column:
     """Epoch milliseconds (double) to a UTC timestamp, fraction dropped.
 

@@ -1,8 +1,8 @@
-"""Landing-zone reports: per-file arrival lag and incremental-load gaps."""
+"""Landing-zone reports: per-file arrival lag, incremental-load gaps and the effect of late files."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlake.functions import clock
@@ -76,3 +76,40 @@ def incremental_load_gaps(
         )
         .orderBy("file_path")
     )
+
+
+def late_event_impact(events: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per file that landed after newer events: orders whose current status it changed or began.
+
+    ``events`` are silver status events that kept their ``source_file``. Events are reduced to
+    one row per order and file, so an order repeated without end takes a row per file, and the
+    files before a file are summed up by day of arrival first.
+    """
+    files = landing.select(F.col("file_path").alias("source_file"), "arrived_at").dropDuplicates(["source_file"])
+    timed = events.where(F.col("order_id").isNotNull() & F.col("status_datetime").isNotNull())
+    latest = F.max(F.struct("status_datetime", "status_id", "status_name", "status_category")).alias("latest")
+    per_order = timed.groupBy("source_file", "order_id").agg(latest).join(files, "source_file")
+    in_turn = [F.col("arrived_at"), F.col("source_file")]
+    earlier = Window.partitionBy("order_id").orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.max("latest").over(earlier)
+    per_file = (
+        per_order.withColumn("known", known)
+        .groupBy("source_file", "arrived_at")
+        .agg(
+            F.max("latest.status_datetime").alias("newest_event_at"),
+            F.count_if(F.col("latest") > F.col("known")).alias("changed_orders"),
+            F.count_if(F.col("known").isNull()).alias("new_orders"),
+        )
+        .withColumn("day", F.to_date("arrived_at"))
+    )
+    days = per_file.groupBy("day").agg(F.max("newest_event_at").alias("newest"))
+    before = F.max("newest").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1))
+    same_day = Window.partitionBy("day").orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, -1)
+    newest_before = F.greatest(F.max("newest_event_at").over(same_day), F.col("newest_of_days"))
+    return (
+        per_file.join(days.select("day", before.alias("newest_of_days")), "day")
+        .withColumn("newest_before", newest_before)
+        .where(F.col("newest_before") > F.col("newest_event_at"))
+        .select(F.col("source_file").alias("file_path"), "arrived_at", "newest_event_at", "changed_orders", "new_orders")
+        .orderBy("file_path")
+    )

@@ -16,7 +16,7 @@ skewed partitions to adaptive execution's skew-join split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlake.functions.common import (
@@ -488,8 +488,8 @@ def revenue_share(o: DataFrame) -> DataFrame:
         F.min(amount).alias("min_order_value"),
         F.max(amount).alias("max_order_value"),
     )
-    # The grand total is a one-row aggregate evaluated once as a scalar subquery.
-    grand = _valid(o).agg(F.sum(amount)).scalar()
+    # A window over the few groups gives the grand total without reading orders again.
+    grand = F.sum("total_revenue").over(Window.partitionBy())
     return groups.withColumn(
         "pct_of_total_revenue", percent(F.col("total_revenue"), grand)
     ).orderBy(F.desc("total_revenue"), *keys)
@@ -697,19 +697,12 @@ def driver_order_summary(o_resolved: DataFrame) -> DataFrame:
 def idle_couriers(d: DataFrame, o: DataFrame) -> DataFrame:
     """Valid couriers with no valid order, and whether they have any order at all."""
     couriers = _valid(d).groupBy("driver_id").agg(F.count(F.lit(1)).alias("courier_records"))
-    busy = _valid(o).where(F.col("driver_id").isNotNull()).select("driver_id").distinct()
-    known = (
-        o.where(F.col("driver_id").isNotNull())
-        .select("driver_id")
-        .distinct()
-        .withColumn("any_orders", F.lit(True))
-    )
+    # One pass over orders: a courier is busy if any of its orders is valid.
+    carried = o.where(F.col("driver_id").isNotNull()).groupBy("driver_id").agg(F.bool_or("is_valid").alias("busy"))
     return (
-        couriers.join(busy, "driver_id", "left_anti")
-        .join(known, "driver_id", "left")
-        .select(
-            "driver_id", "courier_records", F.coalesce(F.col("any_orders"), F.lit(False)).alias("any_orders")
-        )
+        couriers.join(carried, "driver_id", "left")
+        .where(~F.coalesce("busy", F.lit(False)))
+        .select("driver_id", "courier_records", F.col("busy").isNotNull().alias("any_orders"))
         .orderBy("driver_id")
     )
 

@@ -9,6 +9,8 @@ courier table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +30,11 @@ def _hash(*cols: Column) -> Column:
     return F.hash(F.concat_ws("|", *[c.cast("string") for c in cols]))
 
 
-def silver_drivers(bronze: DataFrame, now: clock.TimeLike = None) -> DataFrame:
-    """Clean, validate, score and enrich bronze courier records."""
+def silver_drivers(bronze: DataFrame, now: clock.TimeLike = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean, validate, score and enrich bronze courier records.
+
+    ``keep`` names bronze columns to carry along unchanged.
+    """
     now_ts = clock.as_timestamp(now)
     names = couriers.person_names(F.col("first_name"), F.col("last_name"))
     staged = bronze.select(
@@ -46,7 +51,7 @@ def silver_drivers(bronze: DataFrame, now: clock.TimeLike = None) -> DataFrame:
         proper_case(F.col("city")).alias("city"),
         F.upper(F.trim(F.col("country"))).alias("country"),
         F.col("license_number"),
-        F.col("dt_current_timestamp"),
+        *{"dt_current_timestamp": None} | dict.fromkeys(keep),
     )
     digits, age = F.col("_digits"), F.col("vehicle_age_years")
     valid = couriers.is_valid(F.col("driver_id"), F.col("full_name"), digits, age)
@@ -74,17 +79,17 @@ def silver_drivers(bronze: DataFrame, now: clock.TimeLike = None) -> DataFrame:
             ),
         }
     )
-    return staged.select(*schemas.SILVER_DRIVER_COLUMNS)
+    return staged.select(*schemas.SILVER_DRIVER_COLUMNS, *keep)
 
 
 def silver_orders(
-    bronze: DataFrame, now: clock.TimeLike = None, drivers: DataFrame | None = None
+    bronze: DataFrame, now: clock.TimeLike = None, drivers: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Clean, validate, score and enrich bronze order records.
 
     The courier key is read as an integer, as the source system does; passing
     the bronze ``drivers`` table also resolves keys written as licence numbers
-    (see :func:`resolve_driver_key`).
+    (see :func:`resolve_driver_key`). ``keep`` names bronze columns to carry along.
     """
     now_ts = clock.as_timestamp(now)
     staged = bronze.select(
@@ -98,6 +103,7 @@ def silver_orders(
         orders.money(F.col("total_amount")).alias("total_amount"),
         parse_timestamp(F.col("order_date")).alias("order_datetime"),
         F.col("load_dts"),
+        *keep,
     )
     if drivers is not None:
         staged = resolve_driver_key(staged, drivers)
@@ -129,7 +135,7 @@ def silver_orders(
             "record_hash": _hash(F.col("order_id"), F.col("driver_id"), amount, ts),
         }
     )
-    return staged.select(*schemas.SILVER_ORDER_COLUMNS)
+    return staged.select(*schemas.SILVER_ORDER_COLUMNS, *keep)
 
 
 def resolve_driver_key(staged_orders: DataFrame, drivers: DataFrame) -> DataFrame:
@@ -161,15 +167,15 @@ def resolve_driver_key(staged_orders: DataFrame, drivers: DataFrame) -> DataFram
     return direct.unionByName(looked_up)
 
 
-def silver_status(bronze: DataFrame, now: clock.TimeLike = None) -> DataFrame:
-    """Clean, validate, categorise and enrich bronze status events."""
+def silver_status(bronze: DataFrame, now: clock.TimeLike = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Clean, validate, categorise and enrich bronze status events; ``keep`` as above."""
     now_ts = clock.as_timestamp(now)
     staged = bronze.select(
         F.col("status_id"),
         clean_text(F.col("order_identifier")).alias("order_id"),
         proper_case(F.col("status_status_name")).alias("status_name"),
         epoch_ms_to_timestamp(F.col("status_timestamp")).alias("status_datetime"),
-        F.col("dt_current_timestamp"),
+        *{"dt_current_timestamp": None} | dict.fromkeys(keep),
     )
     ts, name = F.col("status_datetime"), F.col("status_name")
     staged = staged.withColumns(
@@ -193,4 +199,4 @@ def silver_status(bronze: DataFrame, now: clock.TimeLike = None) -> DataFrame:
             "record_hash": _hash(F.col("status_id"), F.col("order_id"), name, ts),
         }
     )
-    return staged.select(*schemas.SILVER_STATUS_COLUMNS)
+    return staged.select(*schemas.SILVER_STATUS_COLUMNS, *keep)

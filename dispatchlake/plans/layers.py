@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dispatchlake import session
 from dispatchlake.functions import clock
-from dispatchlake.operators import silver
+from dispatchlake.operators import gold, history, silver
 from dispatchlake.sources import feeds, status_lines
 
 FEED_TABLES = ("driver_feed", "order_feed", "status_feed", "status_lines", "landing_files")
@@ -95,6 +95,29 @@ class Layers:
             "bs", lambda: feeds.bronze_status(self.status_events, self.load_time)
         )
 
+    @property
+    def status_by_file(self) -> DataFrame:
+        """Silver status events with the landing file each came from."""
+
+        def build():
+            parsed = feeds.flat_status(self.feed("status_feed"), keep_file=True)
+            raw = status_lines.good_events(self.feed("status_lines")).select(*parsed.columns)
+            return silver.silver_status(parsed.unionByName(raw), self.now, keep=("source_file",))
+
+        return self._memo("sf", build)
+
+    @property
+    def driver_history(self) -> DataFrame:
+        return self._memo("dh", lambda: history.driver_history(self.feed("driver_feed"), self.feed("landing_files"), self.now))
+
+    @property
+    def gold_orders(self) -> DataFrame:
+        def build():
+            emitted = silver.silver_orders(self.bronze_orders, self.now, self.bronze_drivers, keep=("dt_current_timestamp",))
+            return gold.gold_orders(emitted, self.silver_status)
+
+        return self._memo("go", build)
+
     @property
     def silver_drivers(self) -> DataFrame:
         return self._memo("sd", lambda: silver.silver_drivers(self.bronze_drivers, self.now))

@@ -1,6 +1,7 @@
 """Table upkeep and incremental jobs over stored tables.
 
 - :func:`add_audit_in_place`: widen a stored bronze status table with audit columns.
+- :func:`replay_quarantine`: load rejected lines that can be repaired.
 - :func:`append_with_schema_change`: append events carrying new fields, merging schemas.
 - :func:`write_sized_files` / :func:`write_orders_by_date`: control the file layout.
 - :func:`compact_silver_table`: fewer, larger files, same rows.
@@ -13,18 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispatchlake.functions.common import parse_timestamp
+from dispatchlake.functions.common import emission_time, parse_timestamp
 from dispatchlake import schemas
 from dispatchlake.functions import clock
 from dispatchlake.sources import feeds, status_lines, tables
 
 
 def add_audit_in_place(spark: SparkSession, path: str, load_time: clock.TimeLike = None) -> DataFrame:
-    """Add the status audit columns to the stored table at ``path``, same name.
+    """Add the status audit columns to a stored table under its name.
 
-    The widened table is staged and swapped in (see
-    :func:`dispatchlake.sources.tables.rewrite_table`), so a failed run leaves
-    the old table readable.
+    A named table shows its old rows until the widened ones take their place (see
+    :mod:`dispatchlake.sources.tables`).
     """
     tables.rewrite_table(
         spark,
@@ -34,6 +34,31 @@ def add_audit_in_place(spark: SparkSession, path: str, load_time: clock.TimeLike
     return tables.flat_status_names(tables.read_table(spark, path))
 
 
+def replay_quarantine(
+    spark: SparkSession, quarantine: str, bronze: str, replayed: str, load_time: clock.TimeLike = None
+) -> DataFrame:
+    """Load the quarantined status lines that only were wrapped wrongly into bronze status.
+
+    ``quarantine`` holds lines with their file and number. Recovered events are appended to
+    ``bronze`` with its audit columns and to ``replayed``, the record of what was loaded; then
+    only the other lines stay in quarantine. Lines on record are never loaded again, also after
+    a run that stopped before it had cleared the quarantine. Returns the record.
+    """
+    lines = tables.read_table(spark, quarantine)
+    place = ["source_file", "line_number"]
+    found = status_lines.repaired_lines(lines)
+    good = found.where("is_good")
+    if tables.table_exists(spark, replayed):
+        good = good.join(tables.read_table(spark, replayed).select(*place), place, "left_anti")
+    recovered = good.select(*place, *schemas.STATUS_FLAT_COLUMNS)
+    # Fixed before the record that it is compared with grows.
+    recovered = recovered.checkpoint()
+    tables.write_table(tables.stored_status_names(feeds.bronze_status(recovered, load_time)), bronze, mode="append")
+    tables.write_table(recovered, replayed, mode="append")
+    tables.write_table(found.where("NOT is_good").select(*lines.columns), quarantine)
+    return tables.read_table(spark, replayed).orderBy(*place)
+
+
 NEW_STATUS_FIELDS = ["courier_position_lat", "courier_position_lon", "eta_minutes"]
 
 
@@ -107,13 +132,10 @@ def incremental_orders_load(
     (:mod:`dispatchlake.streaming.files`) does not have that gap. Returns the
     appended rows.
     """
-    existing = tables.read_table(spark, target) if tables.path_exists(spark, target) else None
+    existing = tables.read_table(spark, target) if tables.table_exists(spark, target) else None
     bronze = feeds.bronze_orders(source, load_time)
     order_time = parse_timestamp(F.col("order_date"))
     selected = feeds.new_rows(bronze.withColumn("_t", order_time), existing, "_t", "load_dts").drop("_t")
-    # Fix the selection before the append: evaluated afterwards, the mark
-    # would already include the appended rows.
-    selected = selected.checkpoint(eager=True)
     tables.write_table(selected, target, mode="append")
     return selected
 
@@ -143,7 +165,7 @@ def upsert_current_drivers(
     files = landing.where(F.col("feed") == "drivers").select("file_path", "arrived_at")
     done = (
         tables.read_table(spark, progress).select("file_path")
-        if tables.path_exists(spark, progress)
+        if tables.table_exists(spark, progress)
         else None
     )
     pending = files if done is None else files.join(done, "file_path", "left_anti")
@@ -178,9 +200,9 @@ _FEED_COLUMNS = [f.name for f in schemas.DRIVER_RAW.fields] + ["source_file"]
 
 
 def _merge_latest(spark: SparkSession, records: DataFrame, target: str) -> None:
-    emitted = F.try_to_timestamp(F.col("dt_current_timestamp"), F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
+    emitted = emission_time(F.col("dt_current_timestamp"))
     incoming = records.select(*_FEED_COLUMNS, F.col("arrived_at"))
-    if tables.path_exists(spark, target):
+    if tables.table_exists(spark, target):
         merged_input = lambda current: current.select(*_FEED_COLUMNS, "arrived_at").unionByName(incoming)
     else:
         merged_input = None

@@ -32,22 +32,17 @@ def refresh_silver_layer(
 ) -> DataFrame:
     """Rebuild the three silver tables from bronze in one run.
 
-    ``bronze`` maps ``drivers``, ``orders`` and ``status`` to bronze
-    DataFrames. Steps: profile bronze NULLs; build silver with one shared
+    ``warehouse`` is a database or a folder. ``bronze`` maps ``drivers``, ``orders``
+    and ``status`` to bronze DataFrames. Steps: profile bronze NULLs; build silver with one shared
     ``now``; publish the three scorecards and the value counts; write the
     silver tables (replacing contents and schema); read each back and count
     it; compact each; publish the quality summary. Returns the read-back
     counts.
     """
-    root = warehouse.rstrip("/")
-    now_ts = clock.as_timestamp(now)
-    if now is None:
-        # One clock for the whole run: fold it to a literal once.
-        # As text, since a Python datetime would pass through this machine's zone.
-        now_ts = clock.as_timestamp(spark.range(1).select(F.current_timestamp().cast("string")).first()[0])
+    now_ts = clock.as_timestamp(clock.run_time(spark) if now is None else now)
     tables.write_table(
         quality.bronze_null_profile(bronze["drivers"], bronze["orders"], bronze["status"]),
-        f"{root}/bronze_null_profile",
+        tables.at(warehouse, "bronze_null_profile"),
     )
     built = {
         "silver_drivers": silver.silver_drivers(bronze["drivers"], now_ts),
@@ -55,8 +50,8 @@ def refresh_silver_layer(
         "silver_status": silver.silver_status(bronze["status"], now_ts),
     }
     for name, df in built.items():
-        tables.write_table(df, f"{root}/{name}")
-    stored = {name: tables.read_table(spark, f"{root}/{name}") for name in SILVER_TABLES}
+        tables.write_table(df, tables.at(warehouse, name))
+    stored = {name: tables.read_table(spark, tables.at(warehouse, name)) for name in SILVER_TABLES}
     d, o, s = (stored[n] for n in SILVER_TABLES)
     published = {
         "driver_scorecard": quality.driver_scorecard(d),
@@ -65,32 +60,64 @@ def refresh_silver_layer(
         "silver_value_counts": quality.silver_value_counts(d, o, s),
     }
     for name, df in published.items():
-        tables.write_table(df, f"{root}/{name}")
+        tables.write_table(df, tables.at(warehouse, name))
     counts = [
-        tables.read_table(spark, f"{root}/{name}")
+        tables.read_table(spark, tables.at(warehouse, name))
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("table_name"), "row_count")
         for name in SILVER_TABLES
     ]
     result = reduce(DataFrame.unionByName, counts).collect()
     for name in SILVER_TABLES:
-        tables.compact_table(spark, f"{root}/{name}", compact_bytes)
-    stored = {name: tables.read_table(spark, f"{root}/{name}") for name in SILVER_TABLES}
+        tables.compact_table(spark, tables.at(warehouse, name), compact_bytes)
+    stored = {name: tables.read_table(spark, tables.at(warehouse, name)) for name in SILVER_TABLES}
     tables.write_table(
         quality.silver_quality_summary(*(stored[n] for n in SILVER_TABLES)),
-        f"{root}/silver_quality_summary",
+        tables.at(warehouse, "silver_quality_summary"),
     )
     return spark.createDataFrame(result, "table_name string, row_count bigint")
 
 
+def refresh_silver_catalog(spark: SparkSession, warehouse: str, now: clock.TimeLike = None) -> DataFrame:
+    """Rebuild the silver tables of a database from its bronze tables, laid out by date.
+
+    Orders carry the couriers that their licences name. Orders and events have one folder per
+    day, so that a query for one day reads that day only; undated rows have a folder of their
+    own. Readers see each table's old rows until its new ones are complete. Returns the rows,
+    and those with a courier, of every table and day.
+    """
+    drivers, orders, status = (
+        tables.read_table(spark, tables.at(warehouse, name)) for name in ("bronze_drivers", "bronze_orders", "bronze_status")
+    )
+    now_ts = clock.as_timestamp(clock.run_time(spark) if now is None else now)
+    built = {
+        "silver_drivers": (silver.silver_drivers(drivers, now_ts), None),
+        "silver_orders": (silver.silver_orders(orders, now_ts, drivers=drivers), "order_date"),
+        "silver_status": (silver.silver_status(tables.flat_status_names(status), now_ts), "status_date"),
+    }
+    counts = []
+    for name, (df, day) in built.items():
+        if day:
+            tables.write_partitioned(df, tables.at(warehouse, name), day)
+        else:
+            tables.write_table(df, tables.at(warehouse, name))
+        stored = tables.read_table(spark, tables.at(warehouse, name))
+        couriers = F.count("driver_id") if "driver_id" in stored.columns else F.lit(None).cast("bigint")
+        layout_date = F.col(day) if day else F.lit(None).cast("date")
+        counts.append(
+            stored.groupBy(F.lit(name).alias("table_name"), layout_date.alias("layout_date")).agg(
+                F.count(F.lit(1)).alias("row_count"), couriers.alias("courier_rows")
+            )
+        )
+    return reduce(DataFrame.unionByName, counts).orderBy("table_name", "layout_date")
+
+
 def report_builders(
     spark: SparkSession, warehouse: str
 ) -> dict[str, Callable[[], DataFrame]]:
     """Every report over the stored bronze and silver tables of ``warehouse``."""
-    root = warehouse.rstrip("/")
-
     def t(name: str) -> DataFrame:
-        return tables.read_table(spark, f"{root}/{name}")
+        return tables.read_table(spark, tables.at(warehouse, name))
 
     def six(stored_names: bool) -> dict[str, DataFrame]:
         status = t("bronze_status")
@@ -134,7 +161,7 @@ def report_builders(
         "completion_rate": lambda: reports.completion_rate(s(), o()),
         "table_sizes": lambda: quality.table_sizes(
             spark,
-            {name: f"{root}/{name}" for name in (
+            {name: tables.table_folder(spark, tables.at(warehouse, name)) for name in (
                 "bronze_drivers", "bronze_orders", "bronze_status",
                 "silver_drivers", "silver_orders", "silver_status",
             )},
@@ -143,14 +170,19 @@ def report_builders(
     }
 
 
+def reports_target(warehouse: str) -> str:
+    """Where a warehouse keeps its reports: beside its tables in a database, else in a folder of their own."""
+    return warehouse if tables.is_name(warehouse) else tables.at(warehouse, "reports")
+
+
 def publish_reports(spark: SparkSession, warehouse: str, target: str | None = None) -> DataFrame:
     """Write every report as its own table; returns each report's written row count."""
-    out = (target or f"{warehouse.rstrip('/')}/reports").rstrip("/")
+    out = target or reports_target(warehouse)
     counts = []
     for name, build in report_builders(spark, warehouse).items():
-        tables.write_table(build(), f"{out}/{name}")
+        tables.write_table(build(), tables.at(out, name))
         counts.append(
-            tables.read_table(spark, f"{out}/{name}")
+            tables.read_table(spark, tables.at(out, name))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("report_name"), "row_count")
         )
@@ -171,22 +203,22 @@ def nightly_refresh(
     list of folders (parsed and raw event files). Returns the row counts of
     the six tables written.
     """
-    root = warehouse.rstrip("/")
     if load_time is None:
-        load_time = spark.range(1).select(F.current_timestamp()).first()[0]
-    ingest.ingest_drivers(spark, landing["drivers"], f"{root}/bronze_drivers", load_time)
-    ingest.ingest_orders(spark, landing["orders"], f"{root}/bronze_orders", load_time)
+        load_time = clock.run_time(spark)
+    ingest.ingest_drivers(spark, landing["drivers"], tables.at(warehouse, "bronze_drivers"), load_time)
+    ingest.ingest_orders(spark, landing["orders"], tables.at(warehouse, "bronze_orders"), load_time)
     status_sources = landing["status"]
     if isinstance(status_sources, str):
         status_sources = [status_sources]
     ingest.ingest_status(
-        spark, status_sources, f"{root}/bronze_status", f"{root}/status_quarantine", load_time
+        spark, status_sources, tables.at(warehouse, "bronze_status"), tables.at(warehouse, "status_quarantine"), load_time
     )
     bronze = {
-        "drivers": tables.read_table(spark, f"{root}/bronze_drivers"),
-        "orders": tables.read_table(spark, f"{root}/bronze_orders"),
-        "status": ingest.read_bronze_status(spark, f"{root}/bronze_status"),
+        "drivers": tables.read_table(spark, tables.at(warehouse, "bronze_drivers")),
+        "orders": tables.read_table(spark, tables.at(warehouse, "bronze_orders")),
+        "status": ingest.read_bronze_status(spark, tables.at(warehouse, "bronze_status")),
     }
-    refresh_silver_layer(spark, bronze, root, now)
-    publish_reports(spark, root)
-    return tables.read_table(spark, f"{root}/reports/table_row_counts")
+    refresh_silver_layer(spark, bronze, warehouse, now)
+    reports_in = reports_target(warehouse)
+    publish_reports(spark, warehouse, reports_in)
+    return tables.read_table(spark, tables.at(reports_in, "table_row_counts"))

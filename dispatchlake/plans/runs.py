@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dispatchlake import session
 from dispatchlake.functions import clock
 from dispatchlake.operators import landing as landing_reports
-from dispatchlake.operators import quality
+from dispatchlake.operators import gold, quality
 from dispatchlake.plans import maintenance, refresh, reporting
 from dispatchlake.plans.layers import layers, read_feed
 from dispatchlake.sources import tables
@@ -39,6 +39,22 @@ def _warehouse(spark: SparkSession, folder: str, lay) -> str:
     return root
 
 
+def run_database(spark: SparkSession, label: str) -> str:
+    """A fresh database for the named tables of one run."""
+    folder = session.run_dir(spark, label)
+    return tables.create_database(spark, folder.rsplit("/", 1)[-1].replace("-", "_"), folder)
+
+
+def refresh_silver_catalog(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Write the bronze tables by name, then rebuild silver by name, laid out by date."""
+    lay = layers(spark, folder, now)
+    warehouse = run_database(spark, "catalog")
+    tables.write_table(lay.bronze_drivers, f"{warehouse}.bronze_drivers")
+    tables.write_table(lay.bronze_orders, f"{warehouse}.bronze_orders")
+    tables.write_table(tables.stored_status_names(lay.bronze_status), f"{warehouse}.bronze_status")
+    return refresh.refresh_silver_catalog(spark, warehouse, lay.now)
+
+
 def refresh_silver_layer(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
     """Write bronze from the feeds, then rebuild, profile, write and compact silver."""
     lay = layers(spark, folder, now)
@@ -101,13 +117,13 @@ def append_with_schema_change(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_current_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per courier, merged file by file in landing order."""
-    root = session.run_dir(spark, "current-drivers")
+    warehouse = run_database(spark, "current-drivers")
     return maintenance.upsert_current_drivers(
         spark,
         read_feed(spark, folder, "driver_feed"),
         read_feed(spark, folder, "landing_files"),
-        f"{root}/table",
-        f"{root}/merged_files",
+        f"{warehouse}.current_drivers",
+        f"{warehouse}.merged_files",
     )
 
 
@@ -143,6 +159,39 @@ def write_silver_status(spark: SparkSession, folder: str, now: clock.TimeLike =
     return _stored(spark, layers(spark, folder, now).silver_status, "silver_status")
 
 
+def write_driver_history(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Build, write and read back the versions of every courier."""
+    return _stored(spark, layers(spark, folder, now).driver_history, "driver_history").orderBy("driver_id", "valid_from")
+
+
+def write_gold_orders(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Build, write and read back the gold orders table."""
+    return _stored(spark, layers(spark, folder, now).gold_orders, "gold_orders")
+
+
+def write_order_facts(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Build, write and read back the order facts, over stored gold orders and courier versions."""
+    lay = layers(spark, folder, now)
+    orders = _stored(spark, lay.gold_orders, "gold_orders")
+    return _stored(spark, gold.order_facts(orders, _stored(spark, lay.driver_history, "driver_history")), "order_facts")
+
+
+def replay_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write bronze status and the quarantine, then load the rejected lines that can be repaired."""
+    lay = layers(spark, folder)
+    warehouse = run_database(spark, "replay")
+    tables.write_table(tables.stored_status_names(lay.bronze_status), f"{warehouse}.bronze_status")
+    tables.write_table(reporting.quarantine_status_lines(spark, folder), f"{warehouse}.status_quarantine")
+    places = (f"{warehouse}.{name}" for name in ("status_quarantine", "bronze_status", "replayed_lines"))
+    return maintenance.replay_quarantine(spark, *places, lay.load_time)
+
+
+def late_event_impact(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """What files that landed after newer events changed in the current status of orders."""
+    lay = layers(spark, folder, now)
+    return landing_reports.late_event_impact(lay.status_by_file, lay.feed("landing_files"))
+
+
 def write_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Write the rejected raw lines to the quarantine table and read it back, in file order."""
     rejected = reporting.quarantine_status_lines(spark, folder)

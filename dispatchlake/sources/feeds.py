@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dispatchlake import schemas
 from dispatchlake.functions import clock
@@ -111,10 +111,15 @@ def bronze_orders(feed: DataFrame, load_time: clock.TimeLike = None) -> DataFram
     )
 
 
-def flat_status(feed: DataFrame) -> DataFrame:
+def with_file(schema: StructType) -> StructType:
+    """A feed's schema with the name of the landing file."""
+    return StructType([*schema, StructField("source_file", StringType())])
+
+
+def flat_status(feed: DataFrame, keep_file: bool = False) -> DataFrame:
     """Parsed status events with the nested status record flattened."""
-    typed = apply_schema(feed, schemas.STATUS_RAW)
-    return flatten_structs(typed).select(*schemas.STATUS_FLAT_COLUMNS)
+    typed = apply_schema(feed, with_file(schemas.STATUS_RAW) if keep_file else schemas.STATUS_RAW)
+    return flatten_structs(typed).select(*schemas.STATUS_FLAT_COLUMNS, *["source_file"] * keep_file)
 
 
 def bronze_status(flat_events: DataFrame, load_time: clock.TimeLike = None) -> DataFrame:
@@ -132,10 +137,8 @@ def new_rows(source: DataFrame, target: DataFrame | None, source_col: str, mark_
 
     The mark is the largest ``mark_col`` of the target. A missing or empty
     target (NULL mark) is a first run and keeps every row. Rows whose
-    ``source_col`` is NULL are never kept once a mark exists. The mark is a
-    one-row aggregate, evaluated once as a scalar subquery.
+    ``source_col`` is NULL are never kept once a mark exists. The mark is read at
+    once, so that the selection stays the same after rows are added to the target.
     """
-    if target is None:
-        return source
-    mark = target.agg(F.max(mark_col).alias("_mark")).scalar()
-    return source.where(mark.isNull() | (F.col(source_col) > mark))
+    mark = None if target is None else target.agg(F.unix_micros(F.max(mark_col))).first()[0]
+    return source if mark is None else source.where(F.col(source_col) > F.timestamp_micros(F.lit(mark)))

@@ -52,12 +52,17 @@ def _once(df: DataFrame, into: str, /, **columns: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))).alias(into))
 
 
-def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+# A number as JSON writes it.
+NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def parse_lines(lines: DataFrame, value_col: str = "value", quoted_times: bool = False) -> DataFrame:
     """Add ``is_good`` and the parsed, flattened event fields to each line.
 
     Fields are NULL on rejected lines. Extra fields that later producers added
     (``courier_position``, ``eta_minutes``) are extracted too, NULL where
-    absent or of another type.
+    absent or of another type. With ``quoted_times`` an event time may also be a
+    number in quotes.
     """
     raw = F.col(value_col)
     alone = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}"))).isNotNull()
@@ -71,6 +76,10 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     whole = F.schema_of_variant(v).startswith("OBJECT")
     typed = _once(parsed, "_t", v=v, whole=whole, **{name: _kind(v, path) for name, path in paths.items()})
     kind = {name: F.col(f"_t.{name}") for name in paths}
+    quoted = F.lit(False)
+    if quoted_times:
+        text = F.when(kind["time"] == "STRING", F.try_variant_get(F.col("_t.v"), paths["time"], "string"))
+        quoted = F.coalesce(text.rlike(NUMBER), F.lit(False))
     good = F.coalesce(
         F.col("_t.whole")
         & _absent_or(kind["id"], *_INTEGER)
@@ -78,7 +87,7 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
         & _absent_or(kind["emitted"], "STRING")
         & (kind["status"].isNull() | (kind["status"] == "VOID") | kind["status"].startswith("OBJECT"))
         & _absent_or(kind["name"], "STRING")
-        & _absent_or_number(kind["time"]),
+        & (_absent_or_number(kind["time"]) | quoted),
         F.lit(False),
     )
     with_variant = typed.select(*lines.columns, F.col("_t.v").alias("_v"), good.alias("is_good"))
@@ -109,6 +118,19 @@ def parse_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     ).drop("_v")
 
 
+def repaired_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Parse lines as :func:`parse_lines` does after undoing what wraps a complete event wrongly.
+
+    In this order: one leading byte-order mark is dropped; an array of one element becomes that
+    element; an event time in quotes is read as the number it holds. The line itself stays as it is.
+    """
+    bare = F.regexp_replace(F.col(value_col), "^\uFEFF", "")
+    # Brackets around several values, or none, leave something that is not one value.
+    only = F.regexp_extract(bare, r"(?s)^[ \t\r\n]*\[(.*)\][ \t\r\n]*$", 1)
+    opened = F.when(bare.rlike(r"^[ \t\r\n]*\["), only).otherwise(bare)
+    return parse_lines(lines.withColumn("_repaired", opened), "_repaired", quoted_times=True).drop("_repaired")
+
+
 def good_events(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """The flattened events of the good lines."""
     return parse_lines(lines, value_col).where(F.col("is_good"))

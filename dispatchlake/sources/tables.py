@@ -1,14 +1,19 @@
-"""Stored tables: path-addressed Parquet folders (format is a parameter).
-
-Writes replace or append whole folders with Spark's file commit protocol, so
-a folder never shows a half-written job. Replacing a table *that the new
-contents are read from* (adding columns in place, compaction) goes through a
-staging folder and a rename swap, because Spark refuses to overwrite a path
-it is reading. The swap is two renames: readers never see a partial table, and after a
-failure at any step the old or the new table is found under the name. It is not
-safe for concurrent writers of the same table.
-"""
+"""Stored tables, addressed by catalog name or by folder.
+
+A target with a slash is a folder of Parquet files (format is a parameter); any other
+target is a name, ``table`` or ``database.table``.
+
+Named tables are replaced in one step. New contents go to a folder of their own; when all
+of it is written, one catalog statement points the name there, with columns, types and
+folder layout. Readers find the old rows or the new ones, and a failed write changes
+nothing. Earlier versions stay on disk for readers that still use them
+(:func:`unused_versions` lists them).
 
+A folder that is replaced is written beside the old one first; then both are renamed.
+A failed write changes nothing there either, and the old folder is kept under another name,
+but between the two renames readers find no table. Tables that are read while they are
+replaced should have a name.
+"""
 from __future__ import annotations
 
 import math
@@ -16,11 +21,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dispatchlake import schemas
 
 DEFAULT_FORMAT = "parquet"
-RETIRED = ".__retired"
+FOLDER_PROPERTY = "dispatchlake.folder"
 
 # Stored names of the flattened status columns (the source kept the dots).
 STORED_STATUS_NAMES = {
@@ -42,34 +48,133 @@ def flat_status_names(stored: DataFrame) -> DataFrame:
     return stored.withColumnsRenamed({k: v for k, v in back.items() if k in stored.columns})
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, **options) -> DataFrame:
+def is_name(target: str) -> bool:
+    """Whether a target is a catalog name rather than a folder."""
+    return "/" not in target
+
+
+def at(warehouse: str, table: str) -> str:
+    """The target of a table in a warehouse, which is a database or a folder."""
+    return f"{warehouse}.{table}" if is_name(warehouse) else f"{warehouse.rstrip('/')}/{table}"
+
+
+def _quoted(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
+def read_table(spark: SparkSession, target: str, fmt: str = DEFAULT_FORMAT, **options) -> DataFrame:
     """Scan a stored table."""
-    _settle(spark, path)
-    return spark.read.options(**options).format(fmt).load(path)
+    if is_name(target):
+        return spark.table(_quoted(*target.split(".")))
+    return spark.read.options(**options).format(fmt).load(target)
+
+
+def table_exists(spark: SparkSession, target: str) -> bool:
+    if is_name(target):
+        return spark.catalog.tableExists(_quoted(*target.split(".")))
+    fs, jpath = _fs(spark, target)
+    return bool(fs.exists(jpath))
+
 
+def table_folder(spark: SparkSession, target: str) -> str:
+    """The folder that holds the table's files now."""
+    if not is_name(target):
+        return target.rstrip("/")
+    return spark.sql(f"SHOW TBLPROPERTIES {_quoted(*target.split('.'))} ('{FOLDER_PROPERTY}')").first()["value"]
 
-def write_table(df: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, mode: str = "overwrite") -> None:
-    """Replace (or with ``mode="append"`` extend) the table at ``path``."""
-    df.write.mode(mode).format(fmt).save(path)
 
+def write_table(
+    df: DataFrame, target: str, fmt: str = DEFAULT_FORMAT, mode: str = "overwrite", partition_by: str | None = None
+) -> None:
+    """Replace (or with ``mode="append"`` extend) a table; it is created if absent.
 
-def write_evolving(df: DataFrame, path: str, policy: str = "merge", fmt: str = DEFAULT_FORMAT) -> None:
+    ``df`` may read the table that it replaces. ``partition_by`` lays the rows out in one
+    folder per value of a column.
+    """
+    spark = df.sparkSession
+    exists = table_exists(spark, target)
+    if mode == "append" and exists:
+        df.write.mode("append").format(fmt).save(table_folder(spark, target))
+    elif is_name(target):
+        folder = f"{_versions_folder(spark, target)}/{uuid.uuid4().hex}"
+        _write_new(df, folder, fmt, partition_by)
+        _publish(spark, target, folder, fmt, df.schema)
+    elif not exists:
+        _write_new(df, target, fmt, partition_by)
+    else:
+        staging = f"{target.rstrip('/')}.__new-{uuid.uuid4().hex[:12]}"
+        _write_new(df, staging, fmt, partition_by)
+        replaced = f"{target.rstrip('/')}.__replaced-{uuid.uuid4().hex[:12]}"
+        _rename(spark, target, replaced)
+        try:
+            _rename(spark, staging, target)
+        except Exception:
+            _rename(spark, replaced, target)
+            raise
+
+
+def _write_new(df: DataFrame, folder: str, fmt: str, partition_by: str | None) -> None:
+    if partition_by:
+        df.write.format(fmt).partitionBy(partition_by).save(folder)
+        if data_files(df.sparkSession, folder):
+            return
+    # Without rows no folder says how the table is laid out, so that an empty file keeps its columns.
+    df.write.format(fmt).mode("append").save(folder)
+
+
+def _versions_folder(spark: SparkSession, name: str) -> str:
+    *database, table = name.split(".")
+    known = spark.catalog.getDatabase(database[0] if database else spark.catalog.currentDatabase())
+    return f"{known.locationUri.rstrip('/')}/{table}"
+
+
+def _publish(spark: SparkSession, name: str, folder: str, fmt: str, schema: StructType, merged: bool = False) -> None:
+    """Point a name at a folder, in one catalog statement."""
+    options = " WITH (mergeSchema = true)" if merged else ""
+    source = f"{fmt}.{_quoted(folder)}{options}"
+    stored = {field.name: field.dataType for field in spark.sql(f"SELECT * FROM {source}").schema}
+    columns = [
+        _quoted(f.name) if stored[f.name] == f.dataType else f"CAST({_quoted(f.name)} AS {f.dataType.simpleString()}) AS {_quoted(f.name)}"
+        for f in schema
+    ]
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {_quoted(*name.split('.'))} TBLPROPERTIES ('{FOLDER_PROPERTY}' = '{folder}') "
+        f"AS SELECT {', '.join(columns)} FROM {source}"
+    )
+
+
+def create_database(spark: SparkSession, name: str, folder: str) -> str:
+    """A database whose tables are stored under ``folder``, unless it exists; returns its name."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION '{folder}'")
+    return name
+
+
+def unused_versions(spark: SparkSession, name: str) -> list[str]:
+    """Folders with earlier contents of a named table, for whoever clears them away."""
+    fs, folder = _fs(spark, _versions_folder(spark, name))
+    current = table_folder(spark, name).rsplit("/", 1)[-1]
+    return sorted(str(f.getPath()) for f in fs.listStatus(folder) if f.getPath().getName() != current)
+
+
+def write_evolving(df: DataFrame, target: str, policy: str = "merge", fmt: str = DEFAULT_FORMAT) -> None:
     """Write despite a changed schema.
 
-    ``merge`` appends the new files; readers merge the schemas (see
-    :func:`read_merged`), and rows written earlier keep all their values.
+    ``merge`` appends the new files, and rows written earlier keep all their values: a named
+    table shows the columns of both at once, and folders are read by :func:`read_merged`.
     ``replace`` overwrites contents and schema.
     """
-    if policy == "replace":
-        write_table(df, path, fmt, "overwrite")
-    elif policy == "merge":
-        write_table(df, path, fmt, "append")
-    else:
+    if policy not in ("merge", "replace"):
         raise ValueError(f"unknown schema policy {policy!r}")
+    spark = df.sparkSession
+    known = read_table(spark, target).schema if is_name(target) and table_exists(spark, target) else None
+    write_table(df, target, fmt, "append" if policy == "merge" else "overwrite")
+    if policy == "merge" and known is not None:
+        added = [field for field in df.schema if field.name not in known.names]
+        _publish(spark, target, table_folder(spark, target), fmt, StructType([*known, *added]), merged=True)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet table whose files carry different schemas, merging them."""
+    """Read a Parquet folder whose files carry different schemas, merging them."""
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
@@ -79,72 +184,34 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    if not path.rstrip("/").endswith(RETIRED):
-        _settle(spark, path)
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """Data files of a table folder (recursively), skipping hidden and marker files.
+def data_files(spark: SparkSession, target: str) -> list[tuple[str, int]]:
+    """Data files of a table (recursively) with their sizes, skipping hidden and marker files.
 
     This lists file metadata, which is bounded by the number of files.
     """
-    fs, jpath = _fs(spark, path)
+    fs, jpath = _fs(spark, table_folder(spark, target))
+    root = fs.makeQualified(jpath).toString()
     out = []
     it = fs.listFiles(jpath, True)
     while it.hasNext():
         status = it.next()
-        name = status.getPath().getName()
-        parts = str(status.getPath().toUri().getPath()).split("/")
-        if name.startswith(("_", ".")) or any(p.startswith(("_", ".")) for p in parts[-3:-1]):
-            continue
-        out.append((str(status.getPath()), int(status.getLen())))
+        path = str(status.getPath())
+        if not any(part.startswith(("_", ".")) for part in path[len(root) :].split("/")):
+            out.append((path, int(status.getLen())))
     return out
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, jsrc = _fs(spark, src)
     _, jdst = _fs(spark, dst)
-    if not fs.rename(jsrc, jdst):
+    # A rename onto a folder would move the source into it.
+    if fs.exists(jdst) or not fs.rename(jsrc, jdst):
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
-def _settle(spark: SparkSession, path: str) -> None:
-    """Finish a replacement that was stopped halfway: the old table takes its name back."""
-    retired = f"{path.rstrip('/')}{RETIRED}"
-    fs, jretired = _fs(spark, retired)
-    if fs.exists(jretired) and not fs.exists(_fs(spark, path)[1]):
-        _rename(spark, retired, path)
-
-
-def rewrite_table(spark: SparkSession, path: str, fn, fmt: str = DEFAULT_FORMAT) -> None:
-    """Replace the table at ``path`` by ``fn(current table)`` under the same name.
-
-    ``fn`` is written to a staging folder first; then the old folder is moved
-    aside, the staging folder takes its name, and the old files (which this
-    call moved) are deleted. If the job stops between the two moves, the next
-    :func:`read_table` or :func:`path_exists` puts the old table back.
-    """
-    _settle(spark, path)
-    staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
-    retired = f"{path.rstrip('/')}{RETIRED}"
-    write_table(fn(read_table(spark, path, fmt)), staging, fmt, "overwrite")
-    if path_exists(spark, retired):  # left by a run that stopped after its second move
-        _rename(spark, retired, f"{retired}-{uuid.uuid4().hex[:12]}")
-    _rename(spark, path, retired)
-    try:
-        _rename(spark, staging, path)
-    except Exception:
-        _rename(spark, retired, path)
-        raise
-    _delete(spark, retired)
+def rewrite_table(spark: SparkSession, target: str, fn, fmt: str = DEFAULT_FORMAT) -> None:
+    """Replace a table by ``fn(current table)`` under the same name."""
+    write_table(fn(read_table(spark, target, fmt)), target, fmt)
 
 
 def write_sized(df: DataFrame, path: str, n_files: int = 4, fmt: str = DEFAULT_FORMAT) -> None:
@@ -161,7 +228,7 @@ def write_sized(df: DataFrame, path: str, n_files: int = 4, fmt: str = DEFAULT_F
         before += counts.get(part, 0)
     number = F.get(F.array(*starts), F.col("_part")) + F.col("_row")
     dealt = rows.withColumn("_file", (number % n_files).cast("int")).repartitionById(n_files, "_file")
-    dealt.drop("_part", "_row", "_file").write.mode("overwrite").format(fmt).save(path)
+    write_table(dealt.drop("_part", "_row", "_file"), path, fmt)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = DEFAULT_FORMAT) -> None:
@@ -170,13 +237,7 @@ def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = DEFAULT_
     Rows are clustered by the column first so each folder is written by as
     few tasks as its size needs (``rebalance`` splits large values).
     """
-    (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
-        .format(fmt)
-        .partitionBy(column)
-        .save(path)
-    )
+    write_table(df.hint("rebalance", column), path, fmt, partition_by=column)
 
 
 def compact_table(spark: SparkSession, path: str, target_bytes: int, fmt: str = DEFAULT_FORMAT) -> dict:

@@ -67,7 +67,7 @@ def read_batched(spark: SparkSession, path: str, empty: DataFrame | None = None)
     ``empty`` (a DataFrame with the table's schema) is returned while no batch
     has been written yet.
     """
-    if empty is not None and not tables.path_exists(spark, path):
+    if empty is not None and not tables.table_exists(spark, path):
         return empty.limit(0)
     df = spark.read.parquet(path)
     return df.drop(BATCH_COLUMN) if BATCH_COLUMN in df.columns else df
@@ -173,6 +173,12 @@ def stream_orders_to_silver(
     return read_batched(spark, target, empty).select(*schemas.SILVER_ORDER_COLUMNS)
 
 
+LATEST_TYPE = (
+    "order_id string, event_count bigint, latest struct<status_datetime:timestamp, status_id:bigint, "
+    "status_name:string, status_category:string>"
+)
+
+
 def _silver_status_stream(spark: SparkSession, sources: list[str], max_files: int | None) -> DataFrame:
     parsed = status_lines.good_events(line_stream(spark, sources, max_files))
     return silver.silver_status(feeds.bronze_status(parsed, F.current_timestamp()), F.current_timestamp())
@@ -188,9 +194,9 @@ def stream_latest_status(
     """Maintain the latest known status of every order while events stream in.
 
     A streaming aggregation per order id keeps the event count and the
-    latest timed event (greatest time, stage, name); each micro-batch emits
-    the orders it changed (update mode) and they replace their rows in the
-    target. A late event still wins when it is later by that ordering.
+    latest timed event (greatest time, stage, name); each micro-batch adds the
+    orders it changed (update mode) to the target, and readers take the
+    greatest of an order's rows. A late event still wins when it is later by that ordering.
     """
     events = _silver_status_stream(spark, sources, max_files).where(F.col("order_id").isNotNull())
     latest = events.groupBy("order_id").agg(
@@ -203,21 +209,13 @@ def stream_latest_status(
         ).alias("latest"),
     )
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("order_id", "event_count", "latest")
-        if tables.path_exists(spark, target):
-            tables.rewrite_table(
-                spark,
-                target,
-                lambda current: current.join(changed.select("order_id"), "order_id", "left_anti")
-                .unionByName(changed),
-            )
-        else:
-            tables.write_table(changed, target)
-
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
+    writer = latest.writeStream.outputMode("update").foreachBatch(_batch_writer({"latest": (target, lambda b: b)}, checkpoint))
+    _run(writer, checkpoint)
+    # Counts and latest events only ever grow, so the greatest of an order's rows are current.
+    stored = read_batched(spark, target, spark.createDataFrame([], LATEST_TYPE))
     return (
-        tables.read_table(spark, target)
+        stored.groupBy("order_id")
+        .agg(F.max("event_count").alias("event_count"), F.max("latest").alias("latest"))
         .where(F.col("latest").isNotNull())
         .select(
             "order_id",
@@ -242,8 +240,8 @@ def stream_status_counts_hourly(
 
     Two stateful streams share the source: one counts events per (hour,
     category); the other keeps each (hour, category, order) once
-    (``dropDuplicates``) and counts them. Each upserts its small result table
-    (one row per hour and category) after every micro-batch. No watermark:
+    (``dropDuplicates``) and counts them. Each adds the hours and categories that
+    changed to its table after every micro-batch. No watermark:
     events days late are counted in their own hour.
     """
     events = _silver_status_stream(spark, sources, max_files).where(
@@ -262,36 +260,16 @@ def stream_status_counts_hourly(
         .agg(F.count(F.lit(1)).alias("order_count"))
     )
 
-    def upserter(path: str):
-        def upsert(batch: DataFrame, batch_id: int) -> None:
-            if tables.path_exists(spark, path):
-                tables.rewrite_table(
-                    spark,
-                    path,
-                    lambda current: current.join(batch.select(*keys), keys, "left_anti").unionByName(batch),
-                )
-            else:
-                tables.write_table(batch, path)
-
-        return upsert
-
-    root = target.rstrip("/")
-    _run(
-        event_counts.writeStream.outputMode("update").foreachBatch(upserter(f"{root}/events")),
-        f"{checkpoint.rstrip('/')}/events",
-    )
-    _run(
-        order_counts.writeStream.outputMode("update").foreachBatch(upserter(f"{root}/orders")),
-        f"{checkpoint.rstrip('/')}/orders",
-    )
-    e = tables.read_table(spark, f"{root}/events")
-    o = (
-        tables.read_table(spark, f"{root}/orders")
-        if tables.path_exists(spark, f"{root}/orders")
-        else e.select(*keys).withColumn("order_count", F.lit(0).cast("bigint")).limit(0)
-    )
+    root, progress, counts = target.rstrip("/"), checkpoint.rstrip("/"), []
+    for name, stream in (("event_count", event_counts), ("order_count", order_counts)):
+        path, at = f"{root}/{name}", f"{progress}/{name}"
+        _run(stream.writeStream.outputMode("update").foreachBatch(_batch_writer({name: (path, lambda b: b)}, at)), at)
+        empty = spark.createDataFrame([], f"window_start timestamp, status_category string, {name} bigint")
+        # Each batch adds the totals it changed; totals only ever grow.
+        counts.append(read_batched(spark, path, empty).groupBy(*keys).agg(F.max(name).alias(name)))
     return (
-        e.join(o, keys, "left")
+        counts[0]
+        .join(counts[1], keys, "left")
         .select(*keys, "event_count", F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"))
         .orderBy(*keys)
     )

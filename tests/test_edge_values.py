@@ -39,27 +39,6 @@ def test_sized_files_are_even_and_as_many_as_asked(spark, tmp_path):
         assert len(counts) == files and sum(counts) == rows and max(counts, default=0) - min(counts, default=0) <= 1
 
 
-def test_a_stopped_replacement_leaves_the_old_table(spark, tmp_path, monkeypatch):
-    path = str(tmp_path / "t")
-    tables.write_table(spark.range(40), path)
-    moves = []
-
-    def stop_after_first(session, src, dst, rename=tables._rename):
-        if moves:
-            raise SystemExit
-        moves.append(src)
-        rename(session, src, dst)
-
-    with monkeypatch.context() as patched:
-        patched.setattr(tables, "_rename", stop_after_first)
-        try:
-            tables.rewrite_table(spark, path, lambda df: df.limit(1))
-        except SystemExit:
-            pass
-    assert tables.path_exists(spark, path)
-    assert tables.read_table(spark, path).count() == 40
-
-
 def test_a_long_chain_of_couriers_is_one_person(spark):
     order = [1, *range(60, 1, -1)]
     rows = [(i, f"L{min(n, m)}", None) for n, i in enumerate(order) for m in (n - 1, n)]
