@@ -4,6 +4,8 @@
 - :func:`replay_quarantine`: load rejected lines that can be repaired.
 - :func:`append_with_schema_change`: append events carrying new fields, merging schemas.
 - :func:`write_sized_files` / :func:`write_orders_by_date`: control the file layout.
+- :func:`track_load_drift`: compare landed files by stored summaries.
+- :func:`cluster_orders`: files that cover few days and customers each.
 - :func:`compact_silver_table`: fewer, larger files, same rows.
 - :func:`incremental_orders_load`: append orders dated after the target's load mark.
 - :func:`upsert_current_drivers`: keep one current record per courier.
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from dispatchlake.functions.common import emission_time, parse_timestamp
 from dispatchlake import schemas
 from dispatchlake.functions import clock
+from dispatchlake.operators import drift
 from dispatchlake.sources import feeds, status_lines, tables
 
 
@@ -109,6 +112,34 @@ def write_orders_by_date(spark: SparkSession, silver_orders: DataFrame, target:
     )
 
 
+def track_load_drift(spark: SparkSession, landed: dict[str, DataFrame], landing: DataFrame, summaries: str) -> DataFrame:
+    """Summarise the files that have no stored summary yet, then compare every file with earlier ones.
+
+    ``landed`` maps feed names to their rows. Files summarised by an earlier run are not read again.
+    """
+    if tables.table_exists(spark, summaries):
+        known = tables.read_table(spark, summaries)
+        landed = {
+            feed: df.join(known.where(F.col("feed") == feed).select(F.col("file_path").alias("source_file")), "source_file", "left_anti")
+            for feed, df in landed.items()
+        }
+    new = drift.file_summaries(landed).checkpoint()
+    tables.write_table(new, summaries, mode="append")
+    return drift.load_drift(tables.read_table(spark, summaries), landing)
+
+
+def cluster_orders(spark: SparkSession, target: str, n_files: int = 16) -> DataFrame:
+    """Rewrite silver orders for look-ups by day or customer; the range of both in each file."""
+    tables.cluster_table(spark, target, ("order_date", "user_key"), n_files)
+    ranges = [f(c).alias(f"{name}_{c}") for c in ("order_date", "user_key") for name, f in (("min", F.min), ("max", F.max))]
+    return (
+        tables.read_table(spark, tables.table_folder(spark, target))
+        .groupBy(F.col("_metadata.file_name").alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("row_count"), *ranges)
+        .orderBy("file_name")
+    )
+
+
 def compact_silver_table(
     spark: SparkSession, path: str, target_bytes: int, table_name: str = "silver_status"
 ) -> DataFrame:

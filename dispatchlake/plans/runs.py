@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from dispatchlake import session
 from dispatchlake.functions import clock
 from dispatchlake.operators import landing as landing_reports
-from dispatchlake.operators import gold, quality
-from dispatchlake.plans import maintenance, refresh, reporting
+from dispatchlake.operators import gold, quality, shifts
+from dispatchlake.plans import delivery_eta, maintenance, refresh, reporting
 from dispatchlake.plans.layers import layers, read_feed
 from dispatchlake.sources import tables
 
@@ -186,6 +186,34 @@ def replay_quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.replay_quarantine(spark, *places, lay.load_time)
 
 
+def courier_shifts(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
+    """Working shifts of every courier over orders with resolved courier keys."""
+    return shifts.courier_shifts(layers(spark, folder, now).silver_orders_resolved)
+
+
+def train_delivery_eta(spark: SparkSession, folder: str, cutoff: clock.TimeLike = delivery_eta.CUTOFF) -> DataFrame:
+    """Train and save the model of delivery times, then test the saved one on later orders."""
+    model_folder = f"{session.run_dir(spark, 'models')}/delivery_eta"
+    examples = delivery_eta.delivery_examples(layers(spark, folder).silver_status)
+    delivery_eta.train_delivery_eta(examples, model_folder, cutoff)
+    later = examples.where(F.col("delivered_at") >= clock.as_timestamp(cutoff))
+    return delivery_eta.predict_minutes(later, model_folder)
+
+
+def cluster_silver_orders(spark: SparkSession, folder: str, n_files: int = 16) -> DataFrame:
+    """Write silver orders under a name, then lay them out for look-ups by day or customer."""
+    target = f"{run_database(spark, 'clustered')}.silver_orders"
+    tables.write_table(layers(spark, folder).silver_orders, target)
+    return maintenance.cluster_orders(spark, target, n_files)
+
+
+def track_load_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise all landed files, then compare each with the earlier ones of its feed."""
+    lay = layers(spark, folder)
+    landed = {feed: lay.feed(name) for feed, name in (("drivers", "driver_feed"), ("orders", "order_feed"), ("status", "status_feed"))}
+    return maintenance.track_load_drift(spark, landed, lay.feed("landing_files"), f"{session.run_dir(spark, 'drift')}/summaries")
+
+
 def late_event_impact(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
     """What files that landed after newer events changed in the current status of orders."""
     lay = layers(spark, folder, now)

@@ -19,9 +19,9 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from dispatchlake import schemas
 
@@ -261,6 +261,41 @@ def compact_table(spark: SparkSession, path: str, target_bytes: int, fmt: str =
     }
 
 
+def _cuts(df: DataFrame, column: str, parts: int) -> list:
+    """Values that cut a column's rows into about equal ranges, from Spark's own range partitions."""
+    ranges = df.where(F.col(column).isNotNull()).select(column).repartitionByRange(parts, column)
+    ends = ranges.groupBy(F.spark_partition_id()).agg(F.max(column).alias("end")).orderBy("end")
+    return [r["end"] for r in ends.select(F.col("end").cast("string")).collect()][:-1]
+
+
+def _range_number(value: Column, cuts: Column) -> Column:
+    return F.coalesce(F.size(F.filter(cuts, lambda cut: cut < value)), F.lit(0))
+
+
+def cluster_table(spark: SparkSession, target: str, columns: tuple[str, str], n_files: int = 16, fmt: str = DEFAULT_FORMAT) -> None:
+    """Rewrite a table so that a filter on either of two columns needs only a part of its files.
+
+    Both columns are cut into ranges of about equal size, and the cells of this grid are
+    numbered along a Z-curve, which keeps near cells near. Each file takes a block of the curve
+    and is sorted by it, so that files, and the row groups in them, cover small ranges of both
+    columns, which Parquet readers skip by. The number of files is the greatest power of two
+    within ``n_files``. Rows without a value go with the smallest.
+    """
+    df = read_table(spark, target, fmt)
+    used_bits = int(math.log2(max(1, n_files)))
+    bits = (used_bits + 1) // 2 + 2
+    cell = F.lit(0)
+    for place, column in zip((1, 0), columns, strict=True):
+        kind = df.schema[column].dataType
+        cuts = F.array(*[F.lit(cut).cast(kind) for cut in _cuts(df, column, 1 << bits)]).cast(ArrayType(kind))
+        part = _range_number(F.col(column), cuts)
+        for bit in range(bits):
+            cell = cell.bitwiseOR(F.shiftleft(F.shiftright(part, bit).bitwiseAND(1), 2 * bit + place))
+    placed = df.withColumn("_cell", cell).withColumn("_file", F.shiftright("_cell", 2 * bits - used_bits))
+    dealt = placed.repartitionById(1 << used_bits, "_file").sortWithinPartitions("_cell")
+    write_table(dealt.drop("_cell", "_file"), target, fmt)
+
+
 def verify_write(spark: SparkSession, tables: dict[str, str], fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Read stored tables back: the row count of each and their total."""
     from functools import reduce
