@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Python workers take texts by size, since ten thousand long ones would fill their memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
