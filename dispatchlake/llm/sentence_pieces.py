@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
+from dispatchlake import session
+
 REMEMBERED_BYTES = 48 << 20
 WORD_MARK = "▁"
 _MARK = WORD_MARK.encode()
@@ -153,7 +155,7 @@ class PieceCodec:
 def _shared_codec(model_file: str) -> Broadcast[PieceCodec]:
     """A codec that every worker builds once, and drops with its words when it turns to another query."""
     with open(model_file, "rb") as file:
-        return SparkSession.active().sparkContext.broadcast(PieceCodec(file.read()))
+        return session.configure(SparkSession.active()).sparkContext.broadcast(PieceCodec(file.read()))
 
 
 def encode_pieces(text: Column, model_file: str) -> Column:

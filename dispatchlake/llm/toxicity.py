@@ -228,7 +228,7 @@ def train(
     training_documents: int = TRAINING_DOCUMENTS,
 ) -> ToxicityModel:
     """Learn from all texts how words are spelled, and from a sample of labels which are toxic."""
-    spark = docs.sparkSession
+    spark = session.configure(docs.sparkSession)
     session.ensure_checkpoint_dir(spark)
     costs = trigram_costs(gather_counts(docs.select(F.col(text).cast("string")), count_trigrams, CODES**3))
     # The order of a hash is as good as a draw, and the same on every run.
