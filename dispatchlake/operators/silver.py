@@ -146,9 +146,8 @@ def resolve_driver_key(staged_orders: DataFrame, drivers: DataFrame) -> DataFram
     equals it exactly; otherwise NULL. The licence lookup has one row per
     licence, so shared or repeated licences never add order rows.
 
-    Only orders that need the lookup go through the join: integer and NULL
-    keys would otherwise pile up in one shuffle partition under a NULL join
-    key. The licence side is aggregated first (partial aggregation per task),
+    Orders are read once. Those that need no lookup get a join key of their own:
+    integer and NULL keys would otherwise pile up in one shuffle partition. The licence side is aggregated first (partial aggregation per task),
     and adaptive execution picks broadcast or sort-merge from its real size.
     """
     licences = (
@@ -157,14 +156,11 @@ def resolve_driver_key(staged_orders: DataFrame, drivers: DataFrame) -> DataFram
         .agg(F.min("driver_id").try_cast("int").alias("_licence_driver_id"))
     )
     needs_lookup = F.col("driver_id").isNull() & F.col("_driver_key").isNotNull()
-    direct = staged_orders.where(~needs_lookup)
-    looked_up = (
-        staged_orders.where(needs_lookup)
-        .join(licences, F.col("_driver_key") == F.col("_licence"), "left")
-        .withColumn("driver_id", F.col("_licence_driver_id"))
-        .drop("_licence", "_licence_driver_id")
-    )
-    return direct.unionByName(looked_up)
+    # No licence begins with this character, so the other orders match nothing.
+    apart = F.concat(F.lit("\x00"), F.xxhash64("order_id", "order_datetime", "user_key").cast("string"))
+    looked_for = F.when(needs_lookup, F.col("_driver_key")).otherwise(apart)
+    joined = staged_orders.join(licences, looked_for == F.col("_licence"), "left")
+    return joined.withColumn("driver_id", F.coalesce("driver_id", "_licence_driver_id")).select(staged_orders.columns)
 
 
 def silver_status(bronze: DataFrame, now: clock.TimeLike = None, keep: Sequence[str] = ()) -> DataFrame:
