@@ -17,7 +17,8 @@ Names like ``has-sidebar`` on an element around the whole article describe the p
 layout. They say nothing about the text inside and do not count.
 
 Defined results: a null, empty or textless page has an empty text. Broken markup is
-read as far as its tags go; other columns pass through.
+read as far as its tags go, and a tag that the page breaks off in is no text. An element
+without an end ends with the element around it. Other columns pass through.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +39,7 @@ from dispatchlake.llm.count_tables import gather_counts
 from dispatchlake.llm.logistic import fit_logistic
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|button|svg|iframe|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*+>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)([^>]*+)>",
     re.DOTALL | re.IGNORECASE,
 )
@@ -54,6 +55,10 @@ INLINE = frozenset(
 )
 #: Elements that part words, but no blocks.
 SPACES = frozenset(["br", "mspace", "mtd"])
+#: Elements whose texts are no part of a page's reading text.
+UNREAD = frozenset("button iframe noscript select svg template textarea title".split())
+#: Elements within more than this many others are not told apart.
+DEEPEST = 128
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_ELEMENTS = frozenset(["article", "main"])
 BOILERPLATE_ELEMENTS = frozenset("aside dialog footer form head menu nav".split())
@@ -102,6 +107,10 @@ def split_blocks(page: str) -> list[Block]:
     stack: list[tuple[int, str, int]] = []
     parts: list[str] = []
     linked = links = number = at = 0
+    deeper: Counter[str] = Counter()
+    # The unread element that the text is in, and how many elements are around it.
+    unread, around, closes = "", 0, True
+    last_ends: dict[str, int] = {}
 
     def close() -> None:
         nonlocal linked
@@ -111,8 +120,9 @@ def split_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
-    for match in _MARKUP.finditer(page):
-        if match.start() > at:
+    # The added sign ends a tag that the page breaks off in, which else would be looked for again and again.
+    for match in _MARKUP.finditer(page + ">"):
+        if match.start() > at and not unread:
             parts.append(page[at : match.start()])
             linked += (match.start() - at) * (links > 0)
         at = match.end()
@@ -120,6 +130,28 @@ def split_blocks(page: str) -> list[Block]:
         if not tag:
             continue
         tag = tag.lower()
+        if unread:
+            inner = [name for _, name, _ in stack[around:]]
+            outer = ending and tag != unread and tag not in inner and any(tag == name for _, name, _ in stack[:around])
+            if not outer and (closes or tag in INLINE):
+                if ending and tag == unread:
+                    del stack[around:]
+                    unread = ""
+                elif ending and tag in inner:
+                    del stack[around + inner.index(tag) :]
+                elif not ending and tag not in VOID and tag not in INLINE and len(stack) < DEEPEST:
+                    stack.append((0, tag, 0))
+                continue
+            # Without an end of its own it ends with the element around it, or at the next one.
+            del stack[around:]
+            unread = ""
+        elif tag in UNREAD:
+            if not ending and not (tag == "svg" and attributes.endswith("/")):
+                unread, around = tag, len(stack)
+                if tag not in last_ends:
+                    last_ends[tag] = page.lower().rfind(f"</{tag}")
+                closes = last_ends[tag] >= at
+            continue
         if tag in INLINE:
             if tag == "a":
                 links = 0 if ending else 1
@@ -129,19 +161,26 @@ def split_blocks(page: str) -> list[Block]:
             continue
         close()
         links = 0
-        if ending:
+        if ending and deeper[tag]:
+            deeper[tag] -= 1
+        elif ending:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][1] == tag:
                     del stack[depth:]
+                    deeper.clear()
                     break
         elif tag not in VOID:
             if stack and stack[-1][1] in _SELF_CLOSING.get(tag, ()):
                 stack.pop()
+            if len(stack) == DEEPEST:
+                deeper[tag] += 1
+                continue
             number += 1
             inside = next((s for _, _, s in reversed(stack) if s in (1, -1)), 0)
             says, named = _meaning(tag, attributes, inside)
             stack.append((number, tag, says or named))
-    parts.append(page[at:])
+    if not unread:
+        parts.append(page[at:])
     close()
     return _without_layout_names(blocks)
 

@@ -15,14 +15,13 @@ a find is reported there, in code points. Finds of inner layers are named
 ``decoded_`` and the kind. An inner find that covers the same range as one of the
 same kind in an outer layer is not repeated.
 
-Defined results: a null or empty text has no finds. Inflated data above
-``LARGEST_LAYER`` bytes is not opened: it is a decompression bomb, not a document.
+Defined results: a null or empty text has no finds. Inflated data of any size is read, in
+pieces of ``PIECE`` bytes; broken data up to its fault.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections.abc import Iterator
@@ -33,7 +32,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LARGEST_LAYER = 1 << 27
+#: Unpacked data is read in pieces of this size, which overlap so that no secret is cut.
+PIECE, OVERLAP = 1 << 25, 1 << 16
 KINDS = ("assign", "access", "hex")
 
 ASSIGNED = re.compile(
@@ -44,8 +44,14 @@ NAMES = ("passw", "secret", "token", "api")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
-PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
+# Escaped escape signs in front are undone at once, so that a long chain of them is one step.
+PERCENT = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+")
+PERCENT_BYTE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+_SLASH, _AND = r"\\(?:u005[Cc]|x5[Cc])*", r"&(?:#x26;|#38;)*"
+ESCAPE = re.compile(
+    rf"{_SLASH}u([0-9A-Fa-f]{{4}})|{_SLASH}u\{{([0-9A-Fa-f]{{1,6}})\}}|{_SLASH}x([0-9A-Fa-f]{{2}})"
+    rf"|{_AND}#x([0-9A-Fa-f]{{1,6}});|{_AND}#([0-9]{{1,7}});"
+)
 BASE64 = re.compile(r"(?!(?<=\\)[nrt])[A-Za-z0-9+/_-]{16,}={0,2}")
 _STANDARD = str.maketrans("-_", "+/")
 #: A further line of wrapped base64, after a line break or its escape; no word of a sentence.
@@ -107,14 +113,16 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
 
 
 def _percent_chars(match: re.Match) -> list[tuple[str, int, int]]:
-    data = binascii.unhexlify(match[0].replace("%", ""))
+    escapes = list(PERCENT_BYTE.finditer(match[0]))
+    data = bytes(int(escape[1], 16) for escape in escapes)
     try:
-        text, width = data.decode(), lambda c: 3 * len(c.encode())
+        text, width = data.decode(), lambda c: len(c.encode())
     except UnicodeDecodeError:
-        text, width = data.decode("latin-1"), lambda c: 3
+        text, width = data.decode("latin-1"), lambda c: 1
     chars, at = [], 0
     for char in text:
-        chars.append((char, at, at := at + width(char)))
+        first, at = at, at + width(char)
+        chars.append((char, escapes[first].start(), escapes[at - 1].end()))
     return chars
 
 
@@ -129,15 +137,44 @@ def _narrow_chars(match: re.Match) -> list[tuple[str, int, int]]:
     return [(match[0][at], at, at + width) for at in range(0, len(match[0]), width)]
 
 
-def _inflated(data: bytes) -> bytes | None:
-    if data[:2] != b"\x1f\x8b" and not (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0):
-        return None
-    try:
+def _is_packed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0)
+
+
+def _inflated(data: bytes) -> Iterator[bytes]:
+    """What gzip or zlib data holds, all members one after the other, in overlapping pieces.
+
+    Nothing if it is no such data; broken data gives what comes before the fault.
+    """
+    piece, fresh = b"", False
+    while _is_packed(data):
         inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        out = inflater.decompress(data, LARGEST_LAYER)
-    except zlib.error:
-        return None
-    return None if inflater.unconsumed_tail else out
+        while not inflater.eof:
+            try:
+                new = inflater.decompress(data, PIECE)
+            except zlib.error:
+                new, data = b"", b""
+            else:
+                data = inflater.unconsumed_tail
+            if not new and not data:
+                break
+            piece, fresh = piece + new, True
+            if len(piece) >= PIECE:
+                yield piece
+                piece, fresh = piece[-OVERLAP:], False
+        data = inflater.unused_data
+    if fresh:
+        yield piece
+
+
+def _opened(data: bytes) -> Iterator[tuple[bytes, bool]]:
+    """Data with everything unpacked that is packed in it, and whether it was."""
+    packed = False
+    for piece in _inflated(data):
+        packed = True
+        yield from ([(piece, True)] if piece == data else ((inner, True) for inner, _ in _opened(piece)))
+    if not packed:
+        yield data, False
 
 
 def _runs(text: str) -> Iterator[tuple[str, np.ndarray]]:
@@ -166,16 +203,20 @@ def _unpacked(layer: Layer) -> Iterator[Layer]:
         run = run.rstrip("=").translate(_STANDARD)
         if len(run) % 4 == 1:
             continue
-        data, inflated = base64.b64decode(run + "=" * (-len(run) % 4)), False
-        while (more := _inflated(data)) is not None and more != data:
-            data, inflated = more, True
+        data = base64.b64decode(run + "=" * (-len(run) % 4))
+        if _is_packed(data):  # any character may depend on any part of the data
+            start, end = layer.origin(int(places[0]), int(places[-1]) + 1)
+            for piece, inflated in _opened(data):
+                text = piece.decode("utf-8", "surrogateescape")
+                if inflated and text:
+                    yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
+                elif text:
+                    break
+            else:
+                continue
         text = data.decode("utf-8", "surrogateescape")
         if not text:
             continue
-        if inflated:  # any character may depend on any part of the data
-            start, end = layer.origin(int(places[0]), int(places[-1]) + 1)
-            yield Layer(text, np.broadcast_to(start, len(text)), np.broadcast_to(end, len(text)))
-            continue
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         escaped = (points >= 0xDC80) & (points < 0xDD00)
         stops = np.cumsum(np.where(escaped, 1, 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)))

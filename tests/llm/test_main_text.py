@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import numpy as np
 import pytest
@@ -59,3 +60,26 @@ def test_cut_is_the_cheapest_of_all():
 
         best = min(cost(kept) for kept in itertools.product([False, True], repeat=7))
         assert abs(cost(content_side(odds, edges)) - best) < 1e-6
+
+
+@pytest.mark.parametrize("element", ["button", "select", "svg", "iframe", "textarea"])
+def test_elements_outside_the_text_end_with_what_holds_them(element):
+    odds = block_odds(np.zeros(2 * BINS, np.int64))
+    rest = f"<p>{SENTENCE}</p><p>{SENTENCE}</p>"
+    assert extract_text(f"<article><h1>Head</h1><{element} x=1><div><i>no</i></div></{element}>{rest}</article>", odds) == f"Head {SENTENCE} {SENTENCE}"
+    assert extract_text(f"<article><h1>Head</h1><div><{element} x=1>no</div>{rest}</article>", odds) == f"Head {SENTENCE} {SENTENCE}"
+    later = f"<footer><{element}>no</{element}></footer>"
+    assert extract_text(f"<article><h1>Head</h1><div><{element} x=1>no</div>{rest}</article>{later}", odds) == f"Head {SENTENCE} {SENTENCE}"
+
+
+@pytest.mark.parametrize("piece", ["<div>word ", '<a "', "<p>w", "<button>", "<select><option>a", "</div>x<div>"])
+def test_time_grows_with_the_length_of_a_broken_page(piece):
+    odds = block_odds(np.zeros(2 * BINS, np.int64))
+
+    def seconds(count):
+        start = time.process_time()
+        extract_text(piece * count, odds)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(16_000) < 12 * seconds(4_000) + 0.5

@@ -1,10 +1,12 @@
 import base64
 import gzip
 import random
+import time
 import urllib.parse
 
 import pytest
 
+from dispatchlake.llm import secret_scan
 from dispatchlake.llm.secret_scan import all_finds, find_secrets
 from tests.llm.texts import documents, odd_texts
 
@@ -84,3 +86,28 @@ def test_column(spark):
     rows = [*odd_texts(), (40, PLAIN), (41, PLAIN)]
     found = {r.doc_id: r.hits for r in documents(spark, rows).withColumn("hits", find_secrets("text")).collect()}
     assert {i for i, finds in found.items() if finds} == {40, 41}
+
+
+# All keys and passwords below are made up.
+SECRET = "password=hunter2hunter2"
+
+
+def test_all_members_of_packed_data_are_read(monkeypatch):
+    packed = gzip.compress(b"nothing here ") + gzip.compress(SECRET.encode())
+    text = f"see {base64.b64encode(packed).decode()} end"
+    assert [f["kind"] for f in secret_scan.all_finds(text)] == ["decoded_assign"]
+    # A secret that lies across two pieces of the unpacked data.
+    monkeypatch.setattr(secret_scan, "PIECE", 1000)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 100)
+    for before in (0, 985, 2990, 40_000):
+        data = gzip.compress(b". " * (before // 2) + SECRET.encode() + b" ." * 700)
+        found = secret_scan.all_finds(base64.b64encode(data).decode())
+        assert {f["kind"] for f in found} == {"decoded_assign"}
+
+
+@pytest.mark.parametrize("chain", ["%" + "25" * 100_000 + "41", "\\" + "u005c" * 40_000 + "u0041", "&" + "#38;" * 50_000 + "#65;"])
+def test_long_chains_of_escapes_take_one_step(chain):
+    start = time.process_time()
+    finds = secret_scan.all_finds(f"AKI{chain}ABCDEFGH12345678 ")
+    assert [(f["kind"], f["start"]) for f in finds if f["kind"] == "decoded_access"] == [("decoded_access", 0)]
+    assert time.process_time() - start < 20
