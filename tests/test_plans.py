@@ -26,11 +26,11 @@ def test_silver_builders_have_no_exchange_or_python(spark, data_dir):
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_resolved_orders_shuffle_only_for_licences(spark, data_dir):
+def test_resolved_orders_read_the_feed_once(spark, data_dir):
     lay = layers(spark, str(data_dir / "sf0.001"), now=NOW, load_time=NOW)
     text = plan_text(silver.silver_orders(lay.bronze_orders, NOW, drivers=lay.bronze_drivers))
     assert "EvalPython" not in text
-    assert "Union" in text
+    assert "Union" not in text and text.count("order_feed.parquet") == 1
 
 
 def test_report_prunes_and_pushes_down(spark, data_dir):
