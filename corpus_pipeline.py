@@ -5,6 +5,10 @@ the tables that a stage needs besides: ``labels`` for toxicity, ``benchmark`` fo
 decontamination. All but the last return the columns of ``documents``. Between stages
 the documents are written as Parquet, so that each one starts from stored rows and a
 lost executor never costs more than the stage at hand.
+
+Defined results: documents with a null or empty text pass all stages and have no ids. Rows
+that share an id are kept or dropped together. Of equal texts the one with the smallest
+id stays. Other columns pass through; ``n_chars`` is optional and follows the text.
 """
 
 from __future__ import annotations
@@ -44,7 +48,9 @@ def hide_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """All documents, with personal data replaced by the name of its kind."""
     found = private_data.find_private_data(docs, into="_spans")
     hidden = found.withColumn("text", private_data.sanitised(F.col("text"), F.col("_spans")))
-    return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        hidden = hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return hidden.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
