@@ -6,6 +6,9 @@ producer keeps repeating costs no more than others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +56,33 @@ def order_facts(gold: DataFrame, history: DataFrame) -> DataFrame:
     orders = gold.select("order_id", "driver_id", "order_datetime", "total_amount", "is_valid")
     version = {"version_from": F.col("valid_from")} | {c: F.col(c) for c in ("vehicle_type", "city", "country")}
     return as_of(orders, history, "driver_id", "order_datetime", version)
+
+
+#: Parts that the rows of one key are spread over when they meet a list of keys.
+SPREAD = 16
+
+
+def rows_of(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is among ``keys`` (one column, each key once).
+
+    Every key is repeated for each of a few parts, and rows go to a part by where they were
+    read, so that the rows of a very frequent key are not all matched in one task.
+    """
+    parts = keys.toDF("_key").withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    placed = rows.withColumn("_from", F.spark_partition_id() % SPREAD)
+    return placed.join(parts, (F.col(column) == F.col("_key")) & (F.col("_from") == F.col("_part")), "left_semi").drop("_from")
+
+
+def apply_changes(current: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Gold orders with some of them built anew, and what became of each.
+
+    ``change`` is ``added`` for orders that were not there, ``changed`` if any column
+    differs, and ``unchanged`` otherwise.
+    """
+    old, new = current.alias("old"), rebuilt.alias("new")
+    joined = old.join(new, F.col("old.order_id") == F.col("new.order_id"), "full")
+    is_rebuilt = F.col("new.order_id").isNotNull()
+    same = reduce(and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in GOLD_ORDER_COLUMNS])
+    change = F.when(F.col("old.order_id").isNull(), "added").when(is_rebuilt & ~same, "changed").otherwise("unchanged")
+    values = [F.when(is_rebuilt, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in GOLD_ORDER_COLUMNS]
+    return joined.select(*values, change.alias("change"))

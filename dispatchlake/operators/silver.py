@@ -150,11 +150,7 @@ def resolve_driver_key(staged_orders: DataFrame, drivers: DataFrame) -> DataFram
     integer and NULL keys would otherwise pile up in one shuffle partition. The licence side is aggregated first (partial aggregation per task),
     and adaptive execution picks broadcast or sort-merge from its real size.
     """
-    licences = (
-        drivers.where(F.col("driver_id").isNotNull() & F.col("license_number").isNotNull())
-        .groupBy(F.col("license_number").alias("_licence"))
-        .agg(F.min("driver_id").try_cast("int").alias("_licence_driver_id"))
-    )
+    licences = licence_holders(drivers)
     needs_lookup = F.col("driver_id").isNull() & F.col("_driver_key").isNotNull()
     # No licence begins with this character, so the other orders match nothing.
     apart = F.concat(F.lit("\x00"), F.xxhash64("order_id", "order_datetime", "user_key").cast("string"))
@@ -163,6 +159,15 @@ def resolve_driver_key(staged_orders: DataFrame, drivers: DataFrame) -> DataFram
     return joined.withColumn("driver_id", F.coalesce("driver_id", "_licence_driver_id")).select(staged_orders.columns)
 
 
+def licence_holders(drivers: DataFrame) -> DataFrame:
+    """The courier id that each licence number stands for: the smallest that uses it."""
+    return (
+        drivers.where(F.col("driver_id").isNotNull() & F.col("license_number").isNotNull())
+        .groupBy(F.col("license_number").alias("_licence"))
+        .agg(F.min("driver_id").try_cast("int").alias("_licence_driver_id"))
+    )
+
+
 def silver_status(bronze: DataFrame, now: clock.TimeLike = None, keep: Sequence[str] = ()) -> DataFrame:
     """Clean, validate, categorise and enrich bronze status events; ``keep`` as above."""
     now_ts = clock.as_timestamp(now)

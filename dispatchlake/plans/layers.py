@@ -17,7 +17,8 @@ reproducible from the data alone. Pass explicit times to override.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,7 @@ class Layers:
     folder: str
     now: clock.TimeLike = None
     load_time: clock.TimeLike = None
+    chosen: Callable[[DataFrame], DataFrame] | None = None
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -59,7 +61,14 @@ class Layers:
             self.load_time = default if self.load_time is None else self.load_time
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.folder, name)
+        rows = read_feed(self.spark, self.folder, name)
+        return rows if self.chosen is None or name == "landing_files" else self.chosen(rows)
+
+    def of_files(self, files: DataFrame, within: bool = True) -> Layers:
+        """The same layers over the rows of some landing files (``file_path``), or of all others."""
+        listed = files.select(F.col("file_path").alias("source_file"))
+        how = "left_semi" if within else "left_anti"
+        return replace(self, chosen=lambda rows: rows.join(listed, "source_file", how), _cache={})
 
     def _memo(self, name, build):
         if name not in self._cache:
@@ -111,12 +120,15 @@ class Layers:
         return self._memo("dh", lambda: history.driver_history(self.feed("driver_feed"), self.feed("landing_files"), self.now))
 
     @property
-    def gold_orders(self) -> DataFrame:
-        def build():
-            emitted = silver.silver_orders(self.bronze_orders, self.now, self.bronze_drivers, keep=("dt_current_timestamp",))
-            return gold.gold_orders(emitted, self.silver_status)
+    def emitted_orders(self) -> DataFrame:
+        """Silver orders with resolved couriers that kept the time of their emission."""
+        return self._memo(
+            "eo", lambda: silver.silver_orders(self.bronze_orders, self.now, self.bronze_drivers, keep=("dt_current_timestamp",))
+        )
 
-        return self._memo("go", build)
+    @property
+    def gold_orders(self) -> DataFrame:
+        return self._memo("go", lambda: gold.gold_orders(self.emitted_orders, self.silver_status))
 
     @property
     def silver_drivers(self) -> DataFrame:

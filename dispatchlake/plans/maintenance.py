@@ -4,6 +4,7 @@
 - :func:`replay_quarantine`: load rejected lines that can be repaired.
 - :func:`append_with_schema_change`: append events carrying new fields, merging schemas.
 - :func:`write_sized_files` / :func:`write_orders_by_date`: control the file layout.
+- :func:`publish_masked`: tables for analysts, without personal data.
 - :func:`track_load_drift`: compare landed files by stored summaries.
 - :func:`cluster_orders`: files that cover few days and customers each.
 - :func:`compact_silver_table`: fewer, larger files, same rows.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dispatchlake.functions.common import emission_time, parse_timestamp
 from dispatchlake import schemas
-from dispatchlake.functions import clock
+from dispatchlake.functions import clock, masking
 from dispatchlake.operators import drift
 from dispatchlake.sources import feeds, status_lines, tables
 
@@ -112,6 +113,22 @@ def write_orders_by_date(spark: SparkSession, silver_orders: DataFrame, target:
     )
 
 
+def publish_masked(spark: SparkSession, orders: DataFrame, drivers: DataFrame, warehouse: str, secret: str) -> DataFrame:
+    """Write silver orders and couriers without personal data; returns the orders.
+
+    Customers and couriers are replaced by tokens, which are the same in both tables, so
+    that they still join and count as before.
+    """
+    courier = masking.token(F.col("driver_id"), "courier", secret).alias("courier_token")
+    masked = orders.select(
+        "order_id", masking.token(F.col("user_key"), "customer", secret).alias("customer_token"), courier,
+        "restaurant_key", "order_datetime", "total_amount", "is_valid",
+    )
+    tables.write_table(masked, tables.at(warehouse, "masked_orders"))
+    tables.write_table(drivers.select(courier, "vehicle_type", "city", "country"), tables.at(warehouse, "masked_couriers"))
+    return tables.read_table(spark, tables.at(warehouse, "masked_orders"))
+
+
 def track_load_drift(spark: SparkSession, landed: dict[str, DataFrame], landing: DataFrame, summaries: str) -> DataFrame:
     """Summarise the files that have no stored summary yet, then compare every file with earlier ones.
 

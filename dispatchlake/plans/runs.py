@@ -8,15 +8,16 @@ interfere with each other or with production tables.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispatchlake import session
-from dispatchlake.functions import clock
+from dispatchlake.functions import clock, masking
 from dispatchlake.operators import landing as landing_reports
 from dispatchlake.operators import gold, quality, shifts
-from dispatchlake.plans import delivery_eta, maintenance, refresh, reporting
+from dispatchlake.plans import delivery_eta, gold_refresh, maintenance, order_forecast, refresh, reporting
 from dispatchlake.plans.layers import layers, read_feed
 from dispatchlake.sources import tables
 
@@ -169,6 +170,14 @@ def write_gold_orders(spark: SparkSession, folder: str, now: clock.TimeLike = No
     return _stored(spark, layers(spark, folder, now).gold_orders, "gold_orders")
 
 
+def refresh_gold_orders(spark: SparkSession, folder: str, cutoff: clock.TimeLike = None) -> DataFrame:
+    """Store gold orders as of the cutoff, then bring them up to date with the files landed since."""
+    lay, warehouse = layers(spark, folder), run_database(spark, "gold")
+    places = f"{warehouse}.gold_orders", f"{warehouse}.applied_files"
+    gold_refresh.refresh_gold_orders(lay, *places, until=default_cutoff(spark, folder) if cutoff is None else cutoff)
+    return gold_refresh.refresh_gold_orders(lay, *places)
+
+
 def write_order_facts(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
     """Build, write and read back the order facts, over stored gold orders and courier versions."""
     lay = layers(spark, folder, now)
@@ -200,6 +209,26 @@ def train_delivery_eta(spark: SparkSession, folder: str, cutoff: clock.TimeLike
     return delivery_eta.predict_minutes(later, model_folder)
 
 
+def forecast_hourly_orders(spark: SparkSession, folder: str, cutoff: clock.TimeLike = order_forecast.CUTOFF) -> DataFrame:
+    """Train and save the model of orders per hour, then compare the saved one with the next four weeks."""
+    model_folder = f"{session.run_dir(spark, 'models')}/hourly_orders"
+    orders = layers(spark, folder).silver_orders
+    order_forecast.train_order_forecast(orders, model_folder, cutoff)
+    return order_forecast.forecast_orders(orders, model_folder, cutoff)
+
+
+def publish_masked_orders(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Write orders and couriers for analysts, with tokens for customers and couriers.
+
+    Runs with the same secret give the same tokens. Without one, a fresh secret is drawn and
+    forgotten, and tokens match within this run only.
+    """
+    lay = layers(spark, folder)
+    return maintenance.publish_masked(
+        spark, lay.silver_orders_resolved, lay.silver_drivers, run_database(spark, "masked"), secret or secrets.token_hex(32)
+    )
+
+
 def cluster_silver_orders(spark: SparkSession, folder: str, n_files: int = 16) -> DataFrame:
     """Write silver orders under a name, then lay them out for look-ups by day or customer."""
     target = f"{run_database(spark, 'clustered')}.silver_orders"
