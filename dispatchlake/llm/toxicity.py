@@ -5,7 +5,9 @@ letters and with repeated letters. Such a spelling is read as the output of a no
 channel: every character spans a few possible originals (`LOOKALIKES`, a dropped
 separator, a dropped repetition), and the Viterbi path through that lattice under a
 character trigram model gives the likeliest word. The trigrams are counted over all
-documents.
+documents. Letters that stand alone are decoded as one run, in which any letter may begin a
+word, since nothing shows where its words end. A letter written twice may be meant, so such
+a word counts by the stronger of both readings.
 
 Restored words are scored by what labelled documents say about their beginnings.
 A word's prefixes are hashed into a table of fixed length that counts toxic and clean
@@ -50,9 +52,9 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
 }
 LOOKALIKE_COST, DROPPED_COST, KEPT_SIGN_COST = 1.0, 0.5, 9.0
-SPELLED_OUT = 4
 
 _REPEATED = re.compile(r"(.)\1\1")
+_DOUBLED = re.compile(r"(.)\1")
 # Punctuation around a word; a single sign that may be a letter stays.
 _EDGES = re.compile(r"^(?:[\W_]{2,}|[^\w@$!|(€£])|(?:[\W_]{2,}|[^\w@$|€£])$")
 
@@ -105,7 +107,8 @@ def trigram_costs(counts: np.ndarray) -> np.ndarray:
 
 def restore(spelling: str, costs: np.ndarray) -> str:
     """The likeliest letters behind a spelling: Viterbi over the last two characters."""
-    paths = {(0, 0): (0.0, "")}
+    # Each path is its last character and the path before it, so that long spellings take linear time.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     previous = ""
     for sign in spelling:
         point = min(ord(sign), 0x250)
@@ -116,16 +119,21 @@ def restore(spelling: str, costs: np.ndarray) -> str:
             options.append((sign, KEPT_SIGN_COST))
         if sign == previous or (not _CODE[point] and sign not in LOOKALIKES):
             options.append(("", DROPPED_COST))
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (first, second), (cost, text) in paths.items():
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (first, second), (cost, path) in paths.items():
             for char, extra in options:
                 code = int(_CODE[min(ord(char), 0x250)]) if char else 0
                 state = (second, code) if char else (first, second)
                 total = cost + extra + (costs[first, second, code] if char else 0.0)
                 if state not in reached or total < reached[state][0]:
-                    reached[state] = total, text + char
+                    reached[state] = total, (path, char) if char else path
         paths, previous = reached, sign
-    return min((cost + costs[first, second, 0], text) for (first, second), (cost, text) in paths.items())[1]
+    (_, _), (_, path) = min(paths.items(), key=lambda end: (end[1][0] + costs[(*end[0], 0)], end[0]))
+    chars = []
+    while path:
+        path, char = path
+        chars.append(char)
+    return "".join(reversed(chars))
 
 
 def prefix_features(word: str) -> list[int]:
@@ -150,6 +158,9 @@ class Reader:
         if any(c.isalpha() for c in word) and (not word.isalpha() or _REPEATED.search(word)):
             word = restore(word, self.costs)
         weight = self._weight(word)
+        if self.weights is not None and _DOUBLED.search(word):
+            single = restore(word, self.costs)
+            word, weight = max((word, weight), (single, self._weight(single)), key=lambda reading: reading[1])
         self.known[token] = (word, weight) if weight or self.weights is None else _PLAIN
         self.held += 200 + 2 * len(token)
 
@@ -166,15 +177,16 @@ class Reader:
 
     def _spelled_out(self, tokens: list[str]) -> list[tuple[str, float]]:
         """Words written with a space after every letter."""
-        found, run = [], ""
+        found, run = [], []
         for token in [*tokens, ""] if any(len(t) == 1 for t in tokens) else []:
             if len(token) == 1:
-                run += token
+                run.append(token)
             elif run:
-                if len(run) >= SPELLED_OUT:
-                    word = restore(run.lower(), self.costs)
-                    found.append((word, self._weight(word)))
-                run = ""
+                if len(run) > 1:
+                    letters = restore("".join(run).lower(), self.costs)
+                    begun = [letters[at : at + PREFIXES[-1]] for at in range(len(letters))] if self.weights is not None else []
+                    found += [(word, weight) for word in begun if (weight := self._weight(word))] or [(letters, 0.0)]
+                run = []
         return found
 
     def evidence(self, text: str | None) -> tuple[list[float], list[str]]:
