@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from dispatchlake.sources.status_lines import parse_lines
+from dispatchlake.sources.status_lines import parse_lines, split_lines
 
 # Made-up raw lines for the test, one per kind of breakage.
 ODD_LINES = [
@@ -80,3 +80,13 @@ def test_a_line_is_parsed_once_for_all_its_columns(spark):
     df = spark.createDataFrame([("{}",)], "value string")
     plan = parse_lines(df).where("is_good AND status_id > 1 AND eta_minutes > 1")._jdf.queryExecution().optimizedPlan()
     assert plan.toString().count("parseJson") <= 2
+
+
+def test_stored_lines_are_events_or_text(spark):
+    # Made-up lines: an event, and the same event followed by what would close an object around it.
+    event = ODD_LINES[0]
+    lines = [event, event + ',"whole":true} x', event + ',"\\u0077hole":false}}', event + "}", event + " x"]
+    df = spark.createDataFrame([("f", line) for line in lines], "source_file string, value string")
+    rows = split_lines(df).collect()
+    assert [r.is_good for r in rows] == [python_rule(line) for line in lines] == [True] + [False] * 4
+    assert [r.value for r in rows] == [None, *lines[1:]] and rows[0].status_status_name == "Accepted"
