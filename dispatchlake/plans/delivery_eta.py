@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispatchlake.functions import clock
@@ -29,10 +29,11 @@ def delivery_examples(status: DataFrame) -> DataFrame:
     """
     at = F.col("status_datetime")
     stages = status.where("is_valid").groupBy("order_id", "status_name").agg(F.min(at).alias("status_datetime"))
-    orders = stages.groupBy("order_id").agg(
-        F.min(F.when(F.col("status_name") == "Delivered", at)).alias("delivered_at"), F.min(at).alias("first_at")
-    )
-    examples = stages.join(orders.where("delivered_at IS NOT NULL"), "order_id").where(at < F.col("delivered_at"))
+    # An order has one row per stage here, so that its rows meet in one shuffle.
+    order = Window.partitionBy("order_id")
+    delivered_at = F.min(F.when(F.col("status_name") == "Delivered", at)).over(order)
+    timed = stages.where("order_id IS NOT NULL").withColumns({"delivered_at": delivered_at, "first_at": F.min(at).over(order)})
+    examples = timed.where(at < F.col("delivered_at"))
     return examples.select(
         "order_id", "status_name", "status_datetime", "delivered_at",
         (seconds_between(at, F.col("delivered_at")) / 60).alias("actual_minutes"),

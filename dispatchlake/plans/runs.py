@@ -201,9 +201,12 @@ def courier_shifts(spark: SparkSession, folder: str, now: clock.TimeLike = None)
 
 
 def train_delivery_eta(spark: SparkSession, folder: str, cutoff: clock.TimeLike = delivery_eta.CUTOFF) -> DataFrame:
-    """Train and save the model of delivery times, then test the saved one on later orders."""
+    """Train and save the model of delivery times, then test the saved one on later orders.
+
+    Training goes over the examples several times, so they are stored first.
+    """
     model_folder = f"{session.run_dir(spark, 'models')}/delivery_eta"
-    examples = delivery_eta.delivery_examples(layers(spark, folder).silver_status)
+    examples = _stored(spark, delivery_eta.delivery_examples(layers(spark, folder).silver_status), "delivery_examples")
     delivery_eta.train_delivery_eta(examples, model_folder, cutoff)
     later = examples.where(F.col("delivered_at") >= clock.as_timestamp(cutoff))
     return delivery_eta.predict_minutes(later, model_folder)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dispatchlake.operators import drift
 from dispatchlake.operators.shifts import courier_shifts
-from dispatchlake.plans import delivery_eta, maintenance
+from dispatchlake.plans import delivery_eta, maintenance, runs
 from dispatchlake.plans.layers import layers
 from dispatchlake.sources import tables
 
@@ -101,3 +101,9 @@ def test_delivery_times_beat_the_median_on_later_orders(spark, data_dir, tmp_pat
     assert sum(errors) <= 0.8 * sum(abs(r.actual_minutes - median) for r in found) and min(r.predicted_minutes for r in found) >= 0
     with pytest.raises(ValueError):
         delivery_eta.train_delivery_eta(examples, str(tmp_path / "none"), "2020-01-01")
+
+
+def test_delivery_examples_are_made_once(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    # What comes back reads stored examples, not the events behind them.
+    assert not [f for f in runs.train_delivery_eta(spark, folder).inputFiles() if "status_feed" in f or "status_lines" in f]
