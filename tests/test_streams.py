@@ -4,6 +4,8 @@ import json
 import os
 import time
 
+import pytest
+
 from dispatchlake.streaming import files
 
 
@@ -36,3 +38,26 @@ def test_a_new_checkpoint_keeps_what_was_written(spark, tmp_path):
     land(tmp_path / "later", "second.jsonl", "b")
     rows = files.stream_orders_to_bronze(spark, str(tmp_path / "later"), str(tmp_path / "bronze"), str(tmp_path / "two"))
     assert sorted(r.order_id for r in rows.select("order_id").collect()) == ["a", "b"]
+
+
+@pytest.mark.parametrize("run", [files.stream_latest_status, files.stream_status_counts_hourly])
+def test_small_batches_take_few_tasks_and_files(spark, tmp_path, run):
+    # Made-up events: one per order, within two hours.
+    landing, before = tmp_path / "landing", spark.conf.get("spark.sql.shuffle.partitions")
+    landing.mkdir()
+    for part in range(2):
+        events = [
+            {"status_id": 1, "order_identifier": f"o-{part}-{i}", "status": {"status_name": "Accepted", "timestamp": 1.7449945e12 + i * 36000}}
+            for i in range(100)
+        ]
+        (landing / f"{part}.jsonl").write_text("\n".join(map(json.dumps, events)))
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        rows = run(spark, [str(landing)], str(tmp_path / "table"), str(tmp_path / "checkpoint"), max_files=1).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(r.event_count for r in rows) == 200
+    batches = {p.parent for p in (tmp_path / "table").rglob("*.parquet")}
+    assert len(batches) >= 2
+    assert all(len(list(b.glob("*.parquet"))) <= spark.sparkContext.defaultParallelism for b in batches)
