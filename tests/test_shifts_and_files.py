@@ -103,7 +103,21 @@ def test_delivery_times_beat_the_median_on_later_orders(spark, data_dir, tmp_pat
         delivery_eta.train_delivery_eta(examples, str(tmp_path / "none"), "2020-01-01")
 
 
-def test_delivery_examples_are_made_once(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
+def test_delivery_examples_are_made_once(spark, tmp_path):
+    # Made-up events: orders of two days, one before and one after the cutoff.
+    rows = []
+    for day, start in enumerate(("2025-04-20", "2025-05-10")):
+        noon = dt.datetime.fromisoformat(f"{start}T12:00:00+00:00").timestamp() * 1000
+        for i in range(20):
+            for stage, name in enumerate(("Accepted", "Delivered"), 1):
+                rows.append((stage, f"o-{day}-{i}", (name, noon + i * 60000 + (stage - 1) * (30 + i % 3) * 60000), None, "a"))
+    status = "status_id bigint, order_identifier string, status struct<status_name string, timestamp double>, dt_current_timestamp string"
+    spark.createDataFrame(rows, f"{status}, source_file string").write.parquet(f"{tmp_path}/status_feed.parquet")
+    spark.createDataFrame([], "source_file string, line_number bigint, value string").write.parquet(f"{tmp_path}/status_lines.parquet")
+    landed = [("a", "status", dt.datetime(2025, 5, 11), 1)]
+    listing = spark.createDataFrame(landed, "file_path string, feed string, arrived_at timestamp, size_bytes bigint")
+    listing.write.parquet(f"{tmp_path}/landing_files.parquet")
+    found = runs.train_delivery_eta(spark, str(tmp_path))
+    assert found.count() == 20
     # What comes back reads stored examples, not the events behind them.
-    assert not [f for f in runs.train_delivery_eta(spark, folder).inputFiles() if "status_feed" in f or "status_lines" in f]
+    assert not [f for f in found.inputFiles() if "status_feed" in f or "status_lines" in f]
