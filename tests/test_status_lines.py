@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from dispatchlake.sources.status_lines import parse_lines, split_lines
+from dispatchlake.sources.status_lines import PLAIN_EVENT, parse_lines, split_lines
 
 # Made-up raw lines for the test, one per kind of breakage.
 ODD_LINES = [
@@ -90,3 +90,35 @@ def test_stored_lines_are_events_or_text(spark):
     rows = split_lines(df).collect()
     assert [r.is_good for r in rows] == [python_rule(line) for line in lines] == [True] + [False] * 4
     assert [r.value for r in rows] == [None, *lines[1:]] and rows[0].status_status_name == "Accepted"
+
+
+def test_plain_events_are_read_without_the_general_parser(spark):
+    # Made-up lines: declared fields in any order are plain; a repeated or unknown field, an escape, other letters or a rest is not.
+    plain = [
+        ODD_LINES[0],
+        '{"status": {"timestamp": 1744994500000, "status_name": "On Hold"}, "status_id": 3}',
+        '{"status_id":null,"status":null}',
+        '{"dt_current_timestamp":"","status":{}}',
+        '{"status":{"timestamp":1744994500000.125}}',
+        "{}",
+    ]
+    other = [
+        '{"status_id":3,"status_id":4}',
+        '{"status":{"timestamp":1,"timestamp":2}}',
+        '{"status_id":3,"eta_minutes":4}',
+        '{"order_identifier":"a\\u0062"}',
+        '{"order_identifier":"Übergabe"}',
+        '{"status":{"timestamp":-1}}',
+        '{"status_id":12345678901234567890}',
+        '{"status_id":03}',
+        '{"status_id":3,}',
+        '{"status_id":3 "status":null}',
+        '{"status_id":3}\n',
+        '{"status_id":3}}',
+    ]
+    df = spark.createDataFrame([(line,) for line in plain + other], "value string")
+    assert [r[0] for r in df.select(F.col("value").rlike(PLAIN_EVENT)).collect()] == [True] * len(plain) + [False] * len(other)
+    # A blank before a line keeps its meaning and takes it to the general parser.
+    general = parse_lines(df.select(F.concat(F.lit(" "), "value").alias("value"))).drop("value").collect()
+    assert parse_lines(df).drop("value").collect() == general
+    assert [r.is_good for r in general[: len(plain)]] == [True] * len(plain)
