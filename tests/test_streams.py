@@ -5,6 +5,7 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from dispatchlake.streaming import files
 
@@ -40,6 +41,21 @@ def test_a_new_checkpoint_keeps_what_was_written(spark, tmp_path):
     assert sorted(r.order_id for r in rows.select("order_id").collect()) == ["a", "b"]
 
 
+@pytest.mark.parametrize(
+    ("run", "times"),
+    [(files.stream_orders_to_bronze, ["load_dts"]), (files.stream_orders_to_silver, ["created_at", "updated_at", "silver_load_timestamp"])],
+)
+def test_order_rows_carry_the_start_of_their_batch(spark, tmp_path, run, times):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("a", "b"):
+        land(landing, f"{name}.jsonl", name, age_days=name == "a")
+    rows = run(spark, str(landing), str(tmp_path / "table"), str(tmp_path / "checkpoint"), max_files=1)
+    found = rows.select("order_id", *[F.unix_micros(c) for c in times]).orderBy("order_id").collect()
+    starts = [json.loads((tmp_path / f"checkpoint/offsets/{n}").read_text().splitlines()[1])["batchTimestampMs"] for n in range(2)]
+    assert [tuple(r) for r in found] == [(name, *[start * 1000] * len(times)) for name, start in zip("ab", starts)]
+
+
 @pytest.mark.parametrize("run", [files.stream_latest_status, files.stream_status_counts_hourly])
 def test_small_batches_take_few_tasks_and_files(spark, tmp_path, run):
     # Made-up events: one per order, within two hours.
