@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dispatchlake import session
 from dispatchlake.functions import clock, masking
 from dispatchlake.operators import landing as landing_reports
-from dispatchlake.operators import gold, quality, shifts
+from dispatchlake.operators import gold, quality, shifts, silver
 from dispatchlake.plans import delivery_eta, gold_refresh, maintenance, order_forecast, refresh, reporting
 from dispatchlake.plans.layers import layers, read_feed
 from dispatchlake.sources import tables
@@ -69,13 +69,16 @@ def refresh_silver_layer(spark: SparkSession, folder: str, now: clock.TimeLike =
 
 
 def publish_reports(spark: SparkSession, folder: str, now: clock.TimeLike = None) -> DataFrame:
-    """Write bronze and silver from the feeds, then publish every report as a table."""
+    """Write bronze from the feeds and silver from the stored bronze, then publish every report as a table."""
     lay = layers(spark, folder, now)
     root = _warehouse(spark, folder, lay)
+    drivers, orders, status = (
+        tables.read_table(spark, f"{root}/{name}") for name in ("bronze_drivers", "bronze_orders", "bronze_status")
+    )
     for name, df in (
-        ("silver_drivers", lay.silver_drivers),
-        ("silver_orders", lay.silver_orders),
-        ("silver_status", lay.silver_status),
+        ("silver_drivers", silver.silver_drivers(drivers, lay.now)),
+        ("silver_orders", silver.silver_orders(orders, lay.now)),
+        ("silver_status", silver.silver_status(tables.flat_status_names(status), lay.now)),
     ):
         tables.write_table(df, f"{root}/{name}")
     return refresh.publish_reports(spark, root).orderBy("report_name")

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -35,3 +36,14 @@ def test_previous_row_equals_one_window_per_key(spark):
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, _by_one_window(df).collect()), key=repr)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Pandas" not in plan and "Python" not in plan
+
+
+@pytest.mark.parametrize("task_rows", [0, 200])
+def test_only_large_keys_are_cut(spark, task_rows):
+    # Of these made-up keys only "hot" has more than 200 rows; with 0 every key is cut.
+    df = spark.createDataFrame(_made_up_events(600, 11), "k string, t bigint, sid bigint, name string")
+    cut_late = F.when((F.col("k") == "hot") | F.lit(task_rows == 0), F.floor(F.col("t") / 5)).otherwise(
+        F.raise_error(F.lit("a small key was cut")).cast("bigint")
+    )
+    found = previous_in_order(df, "k", ["t", "sid", "name"], ["t", "name"], cut_late, task_rows)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, _by_one_window(df).collect()), key=repr)
