@@ -2,8 +2,10 @@
 
 import datetime as dt
 import json
+import threading
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from dispatchlake.operators import quality, reports
@@ -107,3 +109,31 @@ def test_nightly_run_in_a_database(spark, tmp_path, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_reports_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def report(rows):
+        both.wait()
+        return spark.range(rows)
+
+    monkeypatch.setattr(refresh, "report_builders", lambda *_: {"b": lambda: report(3), "a": lambda: report(5)})
+    written = refresh.publish_reports(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in written] == [("b", 3), ("a", 5)]
+
+
+def test_a_failing_report_stops_the_others(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def report(name):
+        begun.append(name)
+        if name == 0:
+            raise ValueError("no such report")
+        time.sleep(2)
+        return spark.range(1)
+
+    monkeypatch.setattr(refresh, "report_builders", lambda *_: {f"r{n}": lambda n=n: report(n) for n in range(40)})
+    with pytest.raises(ValueError, match="no such report"):
+        refresh.publish_reports(spark, str(tmp_path))
+    assert len(begun) < 10
